@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from viewscope import rules as R
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,7 +41,8 @@ def local_timestamp(text, rules: R.Rules = R.DEFAULT_RULES) -> Column:
 
 def epoch_micros_ntz(ts) -> Column:
     """Microseconds since 1970-01-01 of a UTC timestamp_ntz, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
 
 
 def clock_minutes(duration, pattern: str = R.DURATION_PATTERN) -> Column:

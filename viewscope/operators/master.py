@@ -61,15 +61,19 @@ def sessions_with_profiles(sessions: DataFrame, profiles: DataFrame) -> DataFram
 
 
 def viewing_master(
-    sessions: DataFrame, profiles: DataFrame, rules: R.Rules = R.DEFAULT_RULES
+    sessions: DataFrame,
+    profiles: DataFrame,
+    rules: R.Rules = R.DEFAULT_RULES,
+    keep: list[str] = (),
 ) -> DataFrame:
     """The cleaned session-grain table (raw columns kept, labels applied after the join
-    so sessions without a profile get the unknown labels)."""
+    so sessions without a profile get the unknown labels). ``keep`` names extra raw
+    session columns to carry along, such as loaded_at for merges."""
     joined = attach_profiles(session_facts(sessions, rules), profiles)
     labelled = joined.withColumns(
         {"customer_name": C.full_name("name", "surname"), **C.label_columns(rules)}
     )
-    return labelled.select(*MASTER_COLUMNS)
+    return labelled.select(*MASTER_COLUMNS, *keep)
 
 
 def profile_status(matched: Column, name="name", surname="surname") -> Column:
@@ -81,14 +85,80 @@ def profile_status(matched: Column, name="name", surname="surname") -> Column:
     )
 
 
+def reach_label(email="email", handle="social_media_handle") -> Column:
+    """Campaign channel of a profile: e-mail when its presence label says so, social
+    media when the handle is a real value (NULL, '' and 'None' count as missing)."""
+    has_email = C.email_presence(email) == R.HAS_EMAIL
+    has_social = ~C.is_missing_text(handle)
+    return (
+        F.when(has_email & has_social, F.lit("both"))
+        .when(has_email, F.lit("email_only"))
+        .when(has_social, F.lit("social_only"))
+        .otherwise(F.lit("neither"))
+    )
+
+
 def profile_dimensions(rules: R.Rules = R.DEFAULT_RULES) -> dict[str, Column]:
     """Every profile-derived grouping column available to ``profile_rollup``."""
     return {
         **C.label_columns(rules),
         "status": profile_status(F.col("_matched")),
+        "reach": reach_label(),
     }
 
 
+_LABEL_INPUTS = {
+    "social_media_presence": ["social_media_handle"],
+    "email_presence": ["email"],
+    "age_group": ["age"],
+    "gender_cleaned": ["gender"],
+    "race_cleaned": ["race"],
+    "province_cleaned": ["province"],
+    "status": ["name", "surname"],
+    "reach": ["email", "social_media_handle"],
+}
+
+
+def labelled_user_rows(
+    facts: DataFrame,
+    profiles: DataFrame,
+    session_keys: list[str],
+    profile_keys: list[str],
+    rules: R.Rules = R.DEFAULT_RULES,
+) -> DataFrame:
+    """Sessions pre-aggregated per (user_id, session keys), joined to every matching
+    profile row and labelled.
+
+    Columns: user_id, the session keys, the profile keys, ``_n`` (session rows),
+    ``_m`` (sum of whole minutes, NULL if all NULL) and ``_v`` (rows with minutes).
+    Summing ``_n``/``_m``/``_v`` or counting distinct user_id over any grouping of these
+    rows gives the same answer as over the row-level viewing_master, because each
+    profile row multiplies its subscriber's sessions exactly once. The partial
+    aggregation before the shuffle turns a communal account's millions of rows into a
+    few per task, so that key never skews the join.
+    """
+    per_user = facts.groupBy("user_id", *session_keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("duration_minutes").alias("_m"),
+        F.count("duration_minutes").alias("_v"),
+    )
+    needed = sorted({c for k in profile_keys for c in _LABEL_INPUTS[k]})
+    prof = profiles.select("user_id", *needed, F.lit(True).alias("_matched"))
+    joined = per_user.join(prof, on="user_id", how="left")
+    dims = profile_dimensions(rules)
+    return joined.withColumns({k: dims[k] for k in profile_keys}).select(
+        "user_id", *session_keys, *profile_keys, "_n", "_m", "_v"
+    )
+
+
+ROLLUP_MEASURES = {
+    "sessions": lambda: F.sum("_n").cast("bigint").alias("sessions"),
+    "minutes": lambda: F.sum("_m").cast("bigint").alias("minutes"),
+    "subscribers": lambda: F.count_distinct("user_id").cast("bigint").alias("subscribers"),
+    "valued": lambda: F.sum("_v").cast("bigint").alias("valued"),
+}
+
+
 def profile_rollup(
     facts: DataFrame,
     profiles: DataFrame,
@@ -101,39 +171,54 @@ def profile_rollup(
     """Group the viewing_master rows by profile labels and session-side keys.
 
     ``facts`` are session rows with their derived columns (see ``session_facts``).
-    Measures: ``sessions`` (rows), ``minutes`` (sum of whole minutes, NULL if all NULL)
-    and ``subscribers`` (distinct non-NULL user_id). ``where`` filters on output keys.
+    Measures: ``sessions`` (rows), ``minutes`` (sum of whole minutes, NULL if all NULL),
+    ``subscribers`` (distinct non-NULL user_id) and ``valued`` (rows with minutes).
+    ``where`` filters on output keys before grouping.
     """
-    per_user = facts.groupBy("user_id", *session_keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("duration_minutes").alias("_m")
-    )
-    needed = sorted(
-        {c for c in PROFILE_VALUE_COLUMNS if c in _profile_inputs(profile_keys)}
-    )
-    prof = profiles.select("user_id", *needed, F.lit(True).alias("_matched"))
-    joined = per_user.join(prof, on="user_id", how="left")
-    dims = profile_dimensions(rules)
-    keyed = joined.withColumns({k: dims[k] for k in profile_keys})
+    keyed = labelled_user_rows(facts, profiles, session_keys, profile_keys, rules)
     if where is not None:
         keyed = keyed.where(where)
-    aggs = {
-        "sessions": F.sum("_n").alias("sessions"),
-        "minutes": F.sum("_m").alias("minutes"),
-        "subscribers": F.count_distinct("user_id").alias("subscribers"),
-    }
-    return keyed.groupBy(*profile_keys, *session_keys).agg(*[aggs[m] for m in measures])
+    return keyed.groupBy(*profile_keys, *session_keys).agg(
+        *[ROLLUP_MEASURES[m]() for m in measures]
+    )
 
 
-_LABEL_INPUTS = {
-    "social_media_presence": ["social_media_handle"],
-    "email_presence": ["email"],
-    "age_group": ["age"],
-    "gender_cleaned": ["gender"],
-    "race_cleaned": ["race"],
-    "province_cleaned": ["province"],
-    "status": ["name", "surname"],
-}
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows`` rows;
+    a larger side is returned unmarked and joins by shuffle."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
-def _profile_inputs(profile_keys) -> set[str]:
-    return {c for k in profile_keys for c in _LABEL_INPUTS[k]}
+def catalog_lookup(catalog: DataFrame) -> DataFrame:
+    """One row per catalog match key (trimmed, lower-cased name) with genre and premium."""
+    return catalog.groupBy(C.catalog_key("channel").alias("_ckey")).agg(
+        F.min("genre").alias("_genre"), F.max("premium").alias("_premium")
+    )
+
+
+def with_catalog(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Adds ``genre`` ('Other' without a catalog genre) and ``premium`` (false when the
+    channel is not in the catalog) to session rows. The catalog is a fixed reference
+    list, broadcast after its size is checked."""
+    lookup = bounded_broadcast(catalog_lookup(catalog))
+    joined = facts.join(lookup, C.catalog_key("channel") == F.col("_ckey"), "left")
+    return joined.withColumns(
+        {
+            "genre": F.coalesce("_genre", F.lit(R.OTHER_GENRE)),
+            "premium": F.coalesce("_premium", F.lit(False)),
+        }
+    ).drop("_ckey", "_genre", "_premium")
+
+
+def dedupe_sessions(sessions_raw: DataFrame) -> DataFrame:
+    """One row per session_id: the version with the greatest loaded_at, all columns from
+    that one input row. ``max_by`` aggregates partially before the shuffle, so repeated
+    deliveries collapse map-side."""
+    cols = [c for c in sessions_raw.columns if c != "session_id"]
+    latest = sessions_raw.groupBy("session_id").agg(
+        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_v")
+    )
+    return latest.select("session_id", *[F.col(f"_v.{c}").alias(c) for c in cols]).select(
+        *sessions_raw.columns
+    )

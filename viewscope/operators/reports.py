@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from viewscope import rules as R
 from viewscope.operators.master import profile_rollup, session_facts
 
-_KNOWN_PROVINCE = F.col("province_cleaned") != R.UNKNOWN_PROVINCE
+
+
+def _known_province():
+    return F.col("province_cleaned") != R.UNKNOWN_PROVINCE
 
 
 def _rollup(sessions, profiles, session_keys, profile_keys, measures, rules, where=None):
@@ -47,7 +50,7 @@ def sessions_by_age_group(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFram
 def subscribers_by_province(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:
     """Distinct viewers per raw province label, the unknown province left out."""
     df = _rollup(
-        sessions, profiles, [], ["province_cleaned"], ["subscribers"], rules, _KNOWN_PROVINCE
+        sessions, profiles, [], ["province_cleaned"], ["subscribers"], rules, _known_province()
     )
     return df.orderBy(F.desc("subscribers"), "province_cleaned")
 
@@ -107,7 +110,7 @@ def lowest_consumption_days(
 
 def minutes_by_province(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:
     df = _rollup(
-        sessions, profiles, [], ["province_cleaned"], ["minutes"], rules, _KNOWN_PROVINCE
+        sessions, profiles, [], ["province_cleaned"], ["minutes"], rules, _known_province()
     )
     return df.orderBy(F.desc_nulls_last("minutes"), "province_cleaned")
 
@@ -133,3 +136,41 @@ REPORTS = {
     "lowest_consumption_days": (lowest_consumption_days, ["local_date"], ["minutes"]),
     "minutes_by_province": (minutes_by_province, ["province_cleaned"], ["minutes"]),
 }
+
+
+def _order_for(name: str) -> list:
+    """Sort order of each report, group keys appended as tie-breaks."""
+    return {
+        "subscribers_by_gender": [F.desc("subscribers"), "gender_cleaned"],
+        "sessions_by_gender": [F.desc("sessions"), "gender_cleaned"],
+        "subscribers_by_age_group": [F.desc("subscribers"), "age_group"],
+        "sessions_by_age_group": [F.desc("sessions"), "age_group"],
+        "subscribers_by_province": [F.desc("subscribers"), "province_cleaned"],
+        "subscribers_by_race": [F.desc("subscribers"), "race_cleaned"],
+        "minutes_by_hour": [F.asc_nulls_first("hour_of_day")],
+        "minutes_by_channel": [F.desc_nulls_last("minutes"), "channel"],
+        "usage_by_weekday": [F.asc_nulls_first("day_of_week")],
+        "usage_by_month": [F.asc_nulls_first("year"), F.asc_nulls_first("month")],
+        "channel_sessions_by_age_group": ["age_group", F.desc("sessions"), "channel"],
+        "channel_sessions_by_gender": ["sessions", "gender_cleaned", "channel"],
+        "lowest_consumption_days": [F.asc_nulls_first("minutes"), F.asc_nulls_first("local_date")],
+        "minutes_by_province": [F.desc_nulls_last("minutes"), "province_cleaned"],
+    }[name]
+
+
+_MASTER_MEASURES = {
+    "sessions": lambda: F.count(F.lit(1)).alias("sessions"),
+    "subscribers": lambda: F.count_distinct("user_id").alias("subscribers"),
+    "minutes": lambda: F.sum("duration_minutes").cast("bigint").alias("minutes"),
+}
+
+
+def report_on_master(master: DataFrame, name: str) -> DataFrame:
+    """Runs one of the fourteen reports directly over cleaned viewing_master rows, as a
+    shared published table lets every report read only the columns it needs."""
+    _, keys, measures = REPORTS[name]
+    rows = master
+    if name in ("subscribers_by_province", "minutes_by_province"):
+        rows = rows.where(_known_province())
+    out = rows.groupBy(*keys).agg(*[_MASTER_MEASURES[m]() for m in measures]).orderBy(*_order_for(name))
+    return out.limit(10) if name == "lowest_consumption_days" else out
