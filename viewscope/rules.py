@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 LOCAL_OFFSET_HOURS = 2
 
 # Session time text: M/d/yyyy H:mm (month, day and hour one or two digits, minute two,
-# four-digit year, nothing else). Groups: month, day, year, hour, minute.
-RECORDED_AT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+# four-digit year, nothing else; \z, unlike $, rejects a trailing newline).
+# Groups: month, day, year, hour, minute.
+RECORDED_AT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # Duration clock text H:mm:ss or HH:mm:ss with hour 0-23, optionally after a
 # yyyy-MM-dd date and a space. Groups: hour, minute (seconds are dropped).
-DURATION_PATTERN = r"^(?:\d{4}-\d{2}-\d{2} )?([01]?\d|2[0-3]):([0-5]\d):[0-5]\d$"
+DURATION_PATTERN = r"^(?:\d{4}-\d{2}-\d{2} )?([01]?\d|2[0-3]):([0-5]\d):[0-5]\d\z"
 
 # Life-stage age bands, inclusive bounds; None means open-ended.
 AGE_BANDS = (
