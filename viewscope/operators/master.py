@@ -213,12 +213,12 @@ def with_catalog(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def dedupe_sessions(sessions_raw: DataFrame) -> DataFrame:
     """One row per session_id: the version with the greatest loaded_at, all columns from
-    that one input row. ``max_by`` aggregates partially before the shuffle, so repeated
+    that one input row. Versions loaded at the same instant are ordered by their values
+    (duration, recorded_at, channel, user_id, user_id_copy; NULL lowest) so the pick is
+    repeatable. ``max`` of a struct aggregates partially before the shuffle, so repeated
     deliveries collapse map-side."""
-    cols = [c for c in sessions_raw.columns if c != "session_id"]
-    latest = sessions_raw.groupBy("session_id").agg(
-        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_v")
-    )
-    return latest.select("session_id", *[F.col(f"_v.{c}").alias(c) for c in cols]).select(
+    order = ["loaded_at", "duration", "recorded_at", "channel", "user_id", "user_id_copy"]
+    latest = sessions_raw.groupBy("session_id").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_v"))
+    return latest.select("session_id", *[F.col(f"_v.{c}").alias(c) for c in order]).select(
         *sessions_raw.columns
     )

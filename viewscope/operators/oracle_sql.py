@@ -398,7 +398,9 @@ WHERE na.nrm > 0 AND nb.nrm > 0 AND dot / (na.nrm * nb.nrm) > 0
 
 _DEDUPED = """
 dd AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) AS rn FROM sl) WHERE rn = 1)
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC NULLS LAST, duration DESC NULLS LAST,
+    recorded_at DESC NULLS LAST, channel DESC NULLS LAST, user_id DESC NULLS LAST, user_id_copy DESC NULLS LAST) AS rn
+  FROM sl) WHERE rn = 1)
 """
 
 VIEWING_VISITS = MASTER_CTE.rstrip() + "," + _DEDUPED + """,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewscope.operators import approx, audits, behavior, insights, master, models, reports
 from viewscope.plans import refresh, suite
-from viewscope.session import work_path
+from viewscope.session import source_tag, work_path
 from viewscope.sources import readers as rd
 from viewscope.streaming import feeds
 
@@ -25,6 +25,12 @@ def _sp(spark, d):
     return rd.load_sessions(spark, d), rd.load_profiles(spark, d)
 
 
+def _base(spark: SparkSession, job: str, d: str) -> str:
+    """The job's folder under the shared work folder, one per input folder, so state
+    kept between runs (checkpoints, merged tables) always belongs to the same inputs."""
+    return work_path(spark, job, source_tag(d))
+
+
 # -- sources and first looks ---------------------------------------------------
 
 def load_sessions(spark: SparkSession, d: str) -> DataFrame:
@@ -117,7 +123,7 @@ def inactive_subscribers(spark: SparkSession, d: str) -> DataFrame:
 # -- the cleaned table and the fourteen reports -------------------------------
 
 def viewing_master(spark: SparkSession, d: str) -> DataFrame:
-    return suite.publish_viewing_master(spark, *_sp(spark, d), work_path(spark))
+    return suite.publish_viewing_master(spark, *_sp(spark, d), _base(spark, "reporting", d))
 
 
 def _report(name):
@@ -146,19 +152,19 @@ minutes_by_province = _report("minutes_by_province")
 
 
 def viewership_report_suite(spark: SparkSession, d: str) -> DataFrame:
-    return suite.report_suite(spark, *_sp(spark, d), work_path(spark))
+    return suite.report_suite(spark, *_sp(spark, d), _base(spark, "reporting", d))
 
 
 def dashboard_demographics(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), work_path(spark), "dashboard_demographics", suite.DEMOGRAPHICS_REPORTS)
+    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_demographics", suite.DEMOGRAPHICS_REPORTS)
 
 
 def dashboard_time_trends(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), work_path(spark), "dashboard_time_trends", suite.TIME_TREND_REPORTS)
+    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_time_trends", suite.TIME_TREND_REPORTS)
 
 
 def dashboard_content(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), work_path(spark), "dashboard_content", suite.CONTENT_REPORTS)
+    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_content", suite.CONTENT_REPORTS)
 
 
 # -- insights ------------------------------------------------------------------
@@ -292,22 +298,22 @@ def dedupe_sessions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def session_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.session_quarantine(spark, rd.read_raw_sessions(spark, d), work_path(spark))
+    return refresh.session_quarantine(spark, rd.read_raw_sessions(spark, d), _base(spark, "reporting", d))
 
 
 def profile_validation(spark: SparkSession, d: str) -> DataFrame:
-    return refresh.profile_validation(spark, rd.load_profiles(spark, d), work_path(spark))
+    return refresh.profile_validation(spark, rd.load_profiles(spark, d), _base(spark, "reporting", d))
 
 
 def apply_profile_updates(spark: SparkSession, d: str) -> DataFrame:
     return refresh.apply_profile_updates(
-        spark, rd.load_profiles(spark, d), rd.read_profile_updates(spark, d), work_path(spark, "profile_updates_run")
+        spark, rd.load_profiles(spark, d), rd.read_profile_updates(spark, d), _base(spark, "profile_updates", d)
     )
 
 
 def profile_history(spark: SparkSession, d: str) -> DataFrame:
     return refresh.append_profile_history(
-        spark, rd.load_profiles(spark, d), rd.read_profile_updates(spark, d), work_path(spark, "profile_history_run")
+        spark, rd.load_profiles(spark, d), rd.read_profile_updates(spark, d), _base(spark, "profile_history", d)
     )
 
 
@@ -315,7 +321,7 @@ def incremental_master_refresh(spark: SparkSession, d: str, runs: int = 3) -> Da
     """Merges the feed in ``runs`` successive landings, split at load-time quantiles
     that Spark computes from the feed, then a final run that takes everything left."""
     raw = rd.read_raw_sessions(spark, d)
-    base = work_path(spark, "incremental_refresh")
+    base = _base(spark, "incremental_refresh", d)
     cuts = raw.select(F.percentile_approx("loaded_at", [i / runs for i in range(1, runs)], 1000)).first()[0] or []
     out = None
     for cut in [*cuts, None]:
@@ -327,22 +333,22 @@ def incremental_master_refresh(spark: SparkSession, d: str, runs: int = 3) -> Da
 
 def streaming_master_ingest(spark: SparkSession, d: str) -> DataFrame:
     return feeds.streaming_master_ingest(
-        spark, feeds.read_session_stream(spark, d), rd.load_profiles(spark, d), work_path(spark, "stream_ingest")
+        spark, feeds.read_session_stream(spark, d), rd.load_profiles(spark, d), _base(spark, "stream_ingest", d)
     )
 
 
 def streaming_minutes_by_hour(spark: SparkSession, d: str) -> DataFrame:
     return feeds.streaming_minutes_by_hour(
-        spark, feeds.read_session_stream(spark, d), rd.load_profiles(spark, d), work_path(spark, "stream_hourly")
+        spark, feeds.read_session_stream(spark, d), rd.load_profiles(spark, d), _base(spark, "stream_hourly", d)
     )
 
 
 def late_tolerant_hourly_minutes(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.late_tolerant_hourly_minutes(spark, feeds.read_session_stream(spark, d), work_path(spark, "stream_late"))
+    return feeds.late_tolerant_hourly_minutes(spark, feeds.read_session_stream(spark, d), _base(spark, "stream_late", d))
 
 
 def streaming_channel_leaderboard(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.streaming_channel_leaderboard(spark, feeds.read_session_stream(spark, d), work_path(spark, "stream_board"))
+    return feeds.streaming_channel_leaderboard(spark, feeds.read_session_stream(spark, d), _base(spark, "stream_board", d))
 
 
 # -- sketches and models -------------------------------------------------------

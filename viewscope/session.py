@@ -38,3 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "viewscope", *parts])
+
+
+def source_tag(source_dir: str) -> str:
+    """A short, stable folder name for an input folder: its last part plus a hash."""
+    import re
+    import zlib
+
+    clean = source_dir.rstrip("/")
+    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1])
+    return f"{tail}-{zlib.crc32(clean.encode()):08x}"
