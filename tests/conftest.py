@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ def small_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Collected timestamps are rendered in the Python process's zone; UTC keeps them
+    # comparable with the DuckDB statements.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     scratch = tempfile.mkdtemp(prefix="viewscope-tests-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
@@ -30,10 +35,18 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def scratch_dir():
+    """A fresh folder for a test's own tables and checkpoints."""
+    return tempfile.mkdtemp(prefix="viewscope-case-", dir="/tmp")

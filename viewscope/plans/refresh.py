@@ -91,7 +91,9 @@ def profile_validation(spark: SparkSession, profiles: DataFrame, base: str) -> D
 # ---------------------------------------------------------------------------
 # Subscriber change feed
 
-_EVENT_VERSION = F.struct(F.col("changed_at"), F.col("update_id"))
+
+def _event_version():
+    return F.struct(F.col("changed_at"), F.col("update_id"))
 
 
 def counting_events(updates: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def counting_events(updates: DataFrame) -> DataFrame:
 def latest_events(events: DataFrame) -> DataFrame:
     """The winning event per user: greatest changed_at, then greatest update_id."""
     cols = ["update_id", "changed_at", "op", *PROFILE_VALUE_COLUMNS]
-    win = events.groupBy("user_id").agg(F.max_by(F.struct(*cols), _EVENT_VERSION).alias("_w"))
+    win = events.groupBy("user_id").agg(F.max_by(F.struct(*cols), _event_version()).alias("_w"))
     return win.select("user_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
