@@ -81,6 +81,8 @@ def report_suite(
 def dashboard_feed(
     spark: SparkSession, sessions: DataFrame, profiles: DataFrame, base: str, dashboard: str, names, rules=R.DEFAULT_RULES
 ) -> DataFrame:
-    """The suite rows of the given reports, written as the dashboard's table."""
-    rows = report_suite(spark, sessions, profiles, base, names, rules)
+    """The suite rows of the given reports, written as the dashboard's table. Each
+    dashboard keeps its report folders under its own name, so feeding one never
+    rewrites the files another output is reading."""
+    rows = report_suite(spark, sessions, profiles, f"{base}/dashboards/{dashboard}", names, rules)
     return publish_table(rows, dashboard, f"{base}/tables/{dashboard}")
