@@ -18,15 +18,24 @@ def _col(c) -> Column:
 
 def parse_recorded_utc(text, pattern: str = R.RECORDED_AT_PATTERN) -> Column:
     """UTC wall time of ``M/d/yyyy H:mm`` text as timestamp_ntz; NULL unless the text
-    matches exactly and names a real date and time."""
-    t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
+    matches exactly and names a real date and time.
 
+    One regular expression validates the shape; the fields are then cut at their
+    separators with ``substring_index``, which works on the raw UTF-8 bytes and costs a
+    fraction of a regex extraction per field.
+    """
+    t = _col(text)
+    cut = F.substring_index
+    month = cut(t, "/", 1)
+    day = cut(cut(t, "/", 2), "/", -1)
+    year = cut(cut(t, " ", 1), "/", -1)
+    hour = cut(cut(t, " ", -1), ":", 1)
+    minute = cut(t, ":", -1)
     return F.when(
         t.rlike(pattern),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(
+            year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"), minute.cast("int"), F.lit(0)
+        ),
     )
 
 
@@ -47,13 +56,13 @@ def epoch_micros_ntz(ts) -> Column:
 
 def clock_minutes(duration, pattern: str = R.DURATION_PATTERN) -> Column:
     """Whole minutes of clock text: hours * 60 + minutes, seconds dropped; NULL when the
-    text is not a valid clock reading."""
+    text is not a valid clock reading. After the pattern check, the clock part (the
+    text after an optional date and space) is cut at its colons."""
     d = _col(duration)
-    return F.when(
-        d.rlike(pattern),
-        F.regexp_extract(d, pattern, 1).cast("int") * 60
-        + F.regexp_extract(d, pattern, 2).cast("int"),
-    )
+    clock = F.substring_index(d, " ", -1)
+    hours = F.substring_index(clock, ":", 1)
+    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1)
+    return F.when(d.rlike(pattern), hours.cast("int") * 60 + minutes.cast("int"))
 
 
 def calendar_columns(local_ts: str = "local_ts") -> dict[str, Column]:
