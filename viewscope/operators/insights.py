@@ -380,3 +380,23 @@ def late_arrival_report(sessions, rules=R.DEFAULT_RULES) -> DataFrame:
         F.count_if(F.col("_delay") > 24 * hour).alias("late_over_24h"),
         F.floor(F.max("_delay") / F.lit(60_000_000.0)).cast("bigint").alias("max_delay_minutes"),
     )
+
+
+def usage_by_channel_group(sessions, profiles, groups: DataFrame, rules=R.DEFAULT_RULES, default: str = "Other") -> DataFrame:
+    """Sessions, distinct viewers and minutes per caller-defined channel group.
+
+    ``groups`` has columns (channel, channel_group); a channel matches when its raw
+    name equals ``channel`` after trimming and ignoring case. Unmatched and NULL
+    channels fall into ``default``. The mapping is broadcast after a size check.
+    """
+    from viewscope.functions import columns as C
+    from viewscope.operators.master import bounded_broadcast
+
+    lookup = bounded_broadcast(
+        groups.groupBy(C.catalog_key("channel").alias("_gkey")).agg(F.min("channel_group").alias("_group"))
+    )
+    facts = _facts(sessions, rules)
+    facts = facts.join(lookup, C.catalog_key("channel") == F.col("_gkey"), "left").withColumn(
+        "channel_group", F.coalesce("_group", F.lit(default))
+    ).drop("_gkey", "_group")
+    return profile_rollup(facts, profiles, ["channel_group"], [], ["sessions", "subscribers", "minutes"], rules)

@@ -503,6 +503,30 @@ FROM (SELECT *, epoch_us(loaded_at) <= epoch_us(date_trunc('hour', utc_ts)) + 36
 GROUP BY 1
 """
 
+
+LOCAL_TIMESTAMPS = MASTER_CTE + "SELECT session_id, recorded_at, local_ts FROM sl"
+CALENDAR_PARTS = MASTER_CTE + """
+SELECT session_id, local_ts, CAST(local_ts AS DATE) AS local_date, CAST(month(local_ts) AS INTEGER) AS month,
+  CAST(year(local_ts) AS INTEGER) AS year, CAST(day(local_ts) AS INTEGER) AS day,
+  CAST(hour(local_ts) AS INTEGER) AS hour_of_day, CAST(dayofweek(local_ts) + 1 AS INTEGER) AS day_of_week
+FROM sl
+"""
+DURATION_MINUTES = MASTER_CTE + "SELECT session_id, duration, duration_minutes FROM s"
+
+
+def _label_sql(raw: str, label: str) -> str:
+    return MASTER_CTE + f"SELECT session_id, user_id, {raw}, {label} FROM m"
+
+
+SOCIAL_PRESENCE = _label_sql("social_media_handle", "social_media_presence")
+EMAIL_PRESENCE = _label_sql("email", "email_presence")
+AGE_BANDS = _label_sql("age", "age_group")
+GENDER_LABELS = _label_sql("gender", "gender_cleaned")
+RACE_LABELS = _label_sql("race", "race_cleaned")
+PROVINCE_LABELS = _label_sql("province", "province_cleaned")
+KNOWN_PROVINCE_SESSIONS = VIEWING_MASTER + " WHERE province_cleaned <> 'Unknown Province'"
+USAGE_BY_CHANNEL_GROUP = USAGE_BY_GENRE.replace("SELECT genre,", "SELECT genre AS channel_group,")
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -568,4 +592,16 @@ ORACLE_SQL = {
     "apply_profile_updates": APPLY_PROFILE_UPDATES,
     "profile_history": PROFILE_HISTORY,
     "late_tolerant_hourly_minutes": LATE_TOLERANT_HOURLY_MINUTES,
+    "local_timestamps": LOCAL_TIMESTAMPS,
+    "calendar_parts": CALENDAR_PARTS,
+    "duration_minutes": DURATION_MINUTES,
+    "social_presence": SOCIAL_PRESENCE,
+    "email_presence": EMAIL_PRESENCE,
+    "age_bands": AGE_BANDS,
+    "gender_labels": GENDER_LABELS,
+    "race_labels": RACE_LABELS,
+    "province_labels": PROVINCE_LABELS,
+    "known_province_sessions": KNOWN_PROVINCE_SESSIONS,
+    "published_view": VIEWING_MASTER,
+    "usage_by_channel_group": USAGE_BY_CHANNEL_GROUP,
 }

@@ -383,3 +383,69 @@ def lapse_risk_model(spark: SparkSession, d: str) -> DataFrame:
 
 def channel_recommendations(spark: SparkSession, d: str) -> DataFrame:
     return models.channel_recommendations(rd.load_sessions(spark, d))
+
+
+# -- column rules over whole tables ----------------------------------------------
+
+def _labels(spark: SparkSession, d: str, *cols: str) -> DataFrame:
+    return master.viewing_master(*_sp(spark, d)).select("session_id", "user_id", *cols)
+
+
+def local_timestamps(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's recorded text and its local time (UTC+2), NULL when unparseable."""
+    s = rd.load_sessions(spark, d)
+    return s.select("session_id", "recorded_at", master.C.local_timestamp("recorded_at").alias("local_ts"))
+
+
+def calendar_parts(spark: SparkSession, d: str) -> DataFrame:
+    """Local date, month, year, day, hour and weekday (1 Sunday) of every session."""
+    facts = master.session_facts(rd.load_sessions(spark, d))
+    return facts.select("session_id", "local_ts", "local_date", "month", "year", "day", "hour_of_day", "day_of_week")
+
+
+def duration_minutes(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's duration text and its whole minutes, NULL when unusable."""
+    s = rd.load_sessions(spark, d)
+    return s.select("session_id", "duration", master.C.clock_minutes("duration").alias("duration_minutes"))
+
+
+def social_presence(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "social_media_handle", "social_media_presence")
+
+
+def email_presence(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "email", "email_presence")
+
+
+def age_bands(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "age", "age_group")
+
+
+def gender_labels(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "gender", "gender_cleaned")
+
+
+def race_labels(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "race", "race_cleaned")
+
+
+def province_labels(spark: SparkSession, d: str) -> DataFrame:
+    return _labels(spark, d, "province", "province_cleaned")
+
+
+def known_province_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned sessions whose province is known, the rows the province reports group."""
+    return master.viewing_master(*_sp(spark, d)).where(F.col("province_cleaned") != "Unknown Province")
+
+
+def published_view(spark: SparkSession, d: str) -> DataFrame:
+    """Publishes the cleaned table and reads it back through its view by name."""
+    suite.publish_viewing_master(spark, *_sp(spark, d), _base(spark, "reporting", d))
+    return spark.table(suite.MASTER_VIEW)
+
+
+def usage_by_channel_group(spark: SparkSession, d: str) -> DataFrame:
+    """Usage per channel group, with the catalog's genres as the grouping."""
+    catalog = rd.read_channel_catalog(spark, d)
+    groups = catalog.select("channel", F.coalesce("genre", F.lit("Other")).alias("channel_group"))
+    return insights.usage_by_channel_group(*_sp(spark, d), groups)
