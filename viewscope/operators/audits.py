@@ -244,10 +244,12 @@ def inactive_subscribers(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def distinct_provinces(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Raw province values among joined rows, NULL included when any row has one."""
-    return attach_profiles(sessions.select("user_id"), profiles.select("user_id", "province")).select(
-        "province"
-    ).distinct()
+    """Raw province values among joined rows, NULL included when any row has one.
+
+    Only which viewers exist matters, so session ids are made distinct before the join:
+    a communal account enters it as one row however many sessions it has."""
+    viewers = sessions.select("user_id").distinct()
+    return attach_profiles(viewers, profiles.select("user_id", "province")).select("province").distinct()
 
 
 def distinct_channels(sessions: DataFrame) -> DataFrame:
