@@ -400,3 +400,64 @@ def usage_by_channel_group(sessions, profiles, groups: DataFrame, rules=R.DEFAUL
         "channel_group", F.coalesce("_group", F.lit(default))
     ).drop("_gkey", "_group")
     return profile_rollup(facts, profiles, ["channel_group"], [], ["sessions", "subscribers", "minutes"], rules)
+
+
+def channel_reach_by_province(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Distinct viewers and sessions per province and raw channel, with the channel's
+    share of the province's viewers, to plan regional promotion.
+
+    A viewer counts in every province of their profile rows (the viewing_master rule);
+    'Unknown Province' is kept as its own row. Both distinct counts run over rows already
+    reduced to one per (viewer, channel), so a communal account adds one row per channel.
+    """
+    rows = labelled_user_rows(_facts(sessions, rules), profiles, ["channel"], ["province_cleaned"], rules)
+    reach = rows.groupBy("province_cleaned", "channel").agg(
+        F.count_distinct("user_id").cast("bigint").alias("viewers"),
+        F.sum("_n").cast("bigint").alias("sessions"),
+    )
+    totals = rows.groupBy("province_cleaned").agg(
+        F.count_distinct("user_id").cast("bigint").alias("province_viewers")
+    )
+    return (
+        reach.join(totals, "province_cleaned")
+        .withColumn("viewer_share", _ratio(F.col("viewers"), F.col("province_viewers")))
+        .orderBy("province_cleaned", F.desc("viewers"), F.asc_nulls_last("channel"))
+    )
+
+
+# Upper edges, in whole minutes, of the session-length bands: under 1, 1-15, 15-60, 60+.
+LENGTH_BAND_EDGES = (1, 15, 60)
+
+
+def length_band(minutes, edges=LENGTH_BAND_EDGES):
+    """Band label of a whole-minute count ('unknown' when NULL), from ascending edges."""
+    expr = F.when(minutes.isNull(), F.lit("unknown")).when(minutes < edges[0], F.lit(f"under {edges[0]}"))
+    for lo, hi in zip(edges, edges[1:]):
+        expr = expr.when(minutes < hi, F.lit(f"{lo}-{hi}"))
+    return expr.otherwise(F.lit(f"{edges[-1]}+"))
+
+
+def length_band_start(minutes, edges=LENGTH_BAND_EDGES):
+    """Lower edge of the band (0 for the first, NULL for unknown), for ordering."""
+    expr = F.when(minutes.isNull(), F.lit(None).cast("int"))
+    for lo, hi in zip((0, *edges), edges):
+        expr = expr.when(minutes < hi, F.lit(lo))
+    return expr.otherwise(F.lit(edges[-1]))
+
+
+def session_length_bands(sessions, rules=R.DEFAULT_RULES, edges=LENGTH_BAND_EDGES) -> DataFrame:
+    """Sessions and minutes per raw channel and session-length band, with the band's share
+    of the channel's sessions, to see where short sessions cluster.
+
+    Counts session rows as loaded (no profile join: length is a property of the session).
+    The share is a window over the aggregated rows, a handful per channel.
+    """
+    facts = _facts(sessions, rules)
+    m = F.col("duration_minutes")
+    banded = facts.groupBy(
+        "channel", length_band(m, edges).alias("length_band"), length_band_start(m, edges).alias("band_start")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("sessions"), F.sum(m).cast("bigint").alias("minutes"))
+    per_channel = Window.partitionBy("channel")
+    return banded.withColumn(
+        "session_share", F.col("sessions").cast("double") / F.sum("sessions").over(per_channel)
+    ).orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("band_start"))

@@ -527,6 +527,29 @@ PROVINCE_LABELS = _label_sql("province", "province_cleaned")
 KNOWN_PROVINCE_SESSIONS = VIEWING_MASTER + " WHERE province_cleaned <> 'Unknown Province'"
 USAGE_BY_CHANNEL_GROUP = USAGE_BY_GENRE.replace("SELECT genre,", "SELECT genre AS channel_group,")
 
+CHANNEL_REACH_BY_PROVINCE = MASTER_CTE.rstrip() + """,
+r AS (SELECT province_cleaned, channel, count(DISTINCT user_id) AS viewers, count(*) AS sessions
+      FROM m GROUP BY province_cleaned, channel),
+t AS (SELECT province_cleaned, count(DISTINCT user_id) AS province_viewers FROM m GROUP BY province_cleaned)
+SELECT r.province_cleaned, r.channel, CAST(viewers AS BIGINT) AS viewers, CAST(sessions AS BIGINT) AS sessions,
+  CAST(province_viewers AS BIGINT) AS province_viewers,
+  CASE WHEN province_viewers <> 0 THEN viewers / province_viewers END AS viewer_share
+FROM r JOIN t ON r.province_cleaned = t.province_cleaned
+"""
+
+SESSION_LENGTH_BANDS = MASTER_CTE.rstrip() + """,
+b AS (SELECT channel, duration_minutes,
+        CASE WHEN duration_minutes IS NULL THEN 'unknown' WHEN duration_minutes < 1 THEN 'under 1'
+             WHEN duration_minutes < 15 THEN '1-15' WHEN duration_minutes < 60 THEN '15-60' ELSE '60+' END AS length_band,
+        CASE WHEN duration_minutes IS NULL THEN NULL WHEN duration_minutes < 1 THEN 0
+             WHEN duration_minutes < 15 THEN 1 WHEN duration_minutes < 60 THEN 15 ELSE 60 END AS band_start
+      FROM s)
+SELECT channel, length_band, band_start, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(sum(duration_minutes) AS BIGINT) AS minutes,
+  count(*) / sum(count(*)) OVER (PARTITION BY channel) AS session_share
+FROM b GROUP BY channel, length_band, band_start
+"""
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -604,4 +627,6 @@ ORACLE_SQL = {
     "known_province_sessions": KNOWN_PROVINCE_SESSIONS,
     "published_view": VIEWING_MASTER,
     "usage_by_channel_group": USAGE_BY_CHANNEL_GROUP,
+    "channel_reach_by_province": CHANNEL_REACH_BY_PROVINCE,
+    "session_length_bands": SESSION_LENGTH_BANDS,
 }

@@ -449,3 +449,11 @@ def usage_by_channel_group(spark: SparkSession, d: str) -> DataFrame:
     catalog = rd.read_channel_catalog(spark, d)
     groups = catalog.select("channel", F.coalesce("genre", F.lit("Other")).alias("channel_group"))
     return insights.usage_by_channel_group(*_sp(spark, d), groups)
+
+
+def channel_reach_by_province(spark: SparkSession, d: str) -> DataFrame:
+    return insights.channel_reach_by_province(*_sp(spark, d))
+
+
+def session_length_bands(spark: SparkSession, d: str) -> DataFrame:
+    return insights.session_length_bands(rd.load_sessions(spark, d))
