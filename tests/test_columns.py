@@ -98,3 +98,10 @@ def test_master_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert dt.datetime(2024, 3, 10, 3, 30) in after
+
+
+def test_dayparts_cover_the_day(spark):
+    hours = [0, 5, 6, 11, 12, 17, 18, 23, None]
+    assert _one_col(spark, hours, C.daypart, "int") == [
+        "night", "night", "morning", "morning", "afternoon", "afternoon", "evening", "evening", None]
+    assert _one_col(spark, hours, C.daypart_start, "int") == [0, 0, 6, 6, 12, 12, 18, 18, None]

@@ -152,3 +152,27 @@ def normalize_channel(c) -> Column:
 def catalog_key(c) -> Column:
     """Key to match a feed channel to the catalog: surrounding white space removed, case ignored."""
     return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
+# Dayparts by local starting hour: night from 0, morning from 6, afternoon from 12,
+# evening from 18.
+DAYPARTS = (("night", 0), ("morning", 6), ("afternoon", 12), ("evening", 18))
+
+
+def daypart(hour, parts=DAYPARTS) -> Column:
+    """Daypart label of a local hour of day (NULL when the hour is NULL)."""
+    hour = _col(hour)
+    part = None
+    for label, start in parts:
+        cond = hour >= start
+        part = F.when(cond, F.lit(label)) if part is None else F.when(cond, F.lit(label)).otherwise(part)
+    return part
+
+
+def daypart_start(hour, parts=DAYPARTS) -> Column:
+    """First hour of the daypart of a local hour (NULL when the hour is NULL), to order dayparts."""
+    hour = _col(hour)
+    expr = F.when(hour.isNull(), F.lit(None).cast("int"))
+    for (_, start), (_, nxt) in zip(parts, parts[1:]):
+        expr = expr.when(hour < nxt, F.lit(start))
+    return expr.otherwise(F.lit(parts[-1][1]))

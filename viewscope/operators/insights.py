@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewscope import rules as R
+from viewscope.functions import columns as C
 from viewscope.operators.master import (
     labelled_user_rows,
     profile_rollup,
@@ -366,8 +367,6 @@ def premium_channel_uptake(sessions, profiles, catalog, rules=R.DEFAULT_RULES) -
 
 def late_arrival_report(sessions, rules=R.DEFAULT_RULES) -> DataFrame:
     """How late rows land after their recorded time, per local date."""
-    from viewscope.functions import columns as C
-
     utc = C.parse_recorded_utc("recorded_at", rules.recorded_at_pattern)
     rows = sessions.select(
         C.to_local(utc, rules.offset_hours).cast("date").alias("local_date"),
@@ -389,7 +388,6 @@ def usage_by_channel_group(sessions, profiles, groups: DataFrame, rules=R.DEFAUL
     name equals ``channel`` after trimming and ignoring case. Unmatched and NULL
     channels fall into ``default``. The mapping is broadcast after a size check.
     """
-    from viewscope.functions import columns as C
     from viewscope.operators.master import bounded_broadcast
 
     lookup = bounded_broadcast(
@@ -461,3 +459,25 @@ def session_length_bands(sessions, rules=R.DEFAULT_RULES, edges=LENGTH_BAND_EDGE
     return banded.withColumn(
         "session_share", F.col("sessions").cast("double") / F.sum("sessions").over(per_channel)
     ).orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("band_start"))
+
+
+def channel_daypart_mix(sessions, rules=R.DEFAULT_RULES) -> DataFrame:
+    """Sessions and minutes per raw channel and daypart of the local start time, with the
+    daypart's share of the channel's minutes, to place promotions in the hours a channel
+    is watched.
+
+    Counts session rows as loaded (no profile join); rows whose time does not parse fall
+    in 'unknown'. One partial aggregation, then a window over a handful of rows per channel.
+    """
+    facts = _facts(sessions, rules)
+    h = F.col("hour_of_day")
+    m = F.col("duration_minutes")
+    mix = facts.groupBy(
+        "channel",
+        F.coalesce(C.daypart(h), F.lit("unknown")).alias("daypart"),
+        C.daypart_start(h).alias("part_start"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("sessions"), F.sum(m).cast("bigint").alias("minutes"))
+    per_channel = Window.partitionBy("channel")
+    return mix.withColumn(
+        "minutes_share", _ratio(F.col("minutes"), F.sum("minutes").over(per_channel))
+    ).orderBy(F.asc_nulls_last("channel"), F.asc_nulls_last("part_start"))

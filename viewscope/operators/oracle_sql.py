@@ -550,6 +550,20 @@ SELECT channel, length_band, band_start, CAST(count(*) AS BIGINT) AS sessions,
 FROM b GROUP BY channel, length_band, band_start
 """
 
+CHANNEL_DAYPART_MIX = MASTER_CTE.rstrip() + """,
+b AS (SELECT channel, duration_minutes,
+        CASE WHEN hour(local_ts) IS NULL THEN 'unknown' WHEN hour(local_ts) < 6 THEN 'night'
+             WHEN hour(local_ts) < 12 THEN 'morning' WHEN hour(local_ts) < 18 THEN 'afternoon' ELSE 'evening' END AS daypart,
+        CASE WHEN hour(local_ts) IS NULL THEN NULL WHEN hour(local_ts) < 6 THEN 0
+             WHEN hour(local_ts) < 12 THEN 6 WHEN hour(local_ts) < 18 THEN 12 ELSE 18 END AS part_start
+      FROM sl)
+SELECT channel, daypart, part_start, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(sum(duration_minutes) AS BIGINT) AS minutes,
+  CASE WHEN sum(sum(duration_minutes)) OVER (PARTITION BY channel) <> 0
+       THEN sum(duration_minutes) / sum(sum(duration_minutes)) OVER (PARTITION BY channel) END AS minutes_share
+FROM b GROUP BY channel, daypart, part_start
+"""
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -629,4 +643,5 @@ ORACLE_SQL = {
     "usage_by_channel_group": USAGE_BY_CHANNEL_GROUP,
     "channel_reach_by_province": CHANNEL_REACH_BY_PROVINCE,
     "session_length_bands": SESSION_LENGTH_BANDS,
+    "channel_daypart_mix": CHANNEL_DAYPART_MIX,
 }

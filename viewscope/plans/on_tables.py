@@ -457,3 +457,7 @@ def channel_reach_by_province(spark: SparkSession, d: str) -> DataFrame:
 
 def session_length_bands(spark: SparkSession, d: str) -> DataFrame:
     return insights.session_length_bands(rd.load_sessions(spark, d))
+
+
+def channel_daypart_mix(spark: SparkSession, d: str) -> DataFrame:
+    return insights.channel_daypart_mix(rd.load_sessions(spark, d))
