@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from viewscope import rules as R
 from viewscope.functions import columns as C
 from viewscope.operators.master import (
+    bounded_values,
     labelled_user_rows,
     profile_rollup,
     session_facts,
@@ -23,6 +24,9 @@ from viewscope.operators.master import (
     with_catalog,
 )
 
+# Most raw channel names the preference matrix turns into columns.
+MAX_PIVOT_CHANNELS = 10_000
+
 # Demographic dimensions used by the segment reports: output name -> label column.
 SEGMENT_DIMENSIONS = {
     "gender": "gender_cleaned",
@@ -80,13 +84,14 @@ def usage_by_genre(sessions, profiles, catalog, rules=R.DEFAULT_RULES) -> DataFr
 def preference_matrix(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:
     """Sessions per age band (rows) and raw channel (one column each), empty cells 0.
 
-    The channel list is read from the data once (a small distinct over channels); the
-    cells are then one aggregation over per-subscriber counts.
+    The channel list is read from the data once (a distinct over channels, checked to
+    stay under MAX_PIVOT_CHANNELS); the cells are then one aggregation over
+    per-subscriber counts.
     """
     facts = _facts(sessions, rules)
     rows = labelled_user_rows(facts, profiles, ["channel"], ["age_group"], rules)
     rows = rows.withColumn("channel", F.coalesce("channel", F.lit("(none)")))
-    channels = sorted(r[0] for r in rows.select("channel").distinct().collect())
+    channels = bounded_values(rows, "channel", MAX_PIVOT_CHANNELS)
     # One conditional sum per channel (what a pivot does), named after the raw value;
     # built directly so case variants of a name never have to be referenced by name.
     cells = [

@@ -190,6 +190,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_values(df: DataFrame, col: str, limit: int) -> list:
+    """The sorted distinct values of ``col``, read to the driver only after checking there
+    are at most ``limit`` of them (a pivot or column list must stay small)."""
+    values = [r[0] for r in df.select(col).distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"{col} has more than {limit} distinct values")
+    return sorted(values)
+
+
 def catalog_lookup(catalog: DataFrame) -> DataFrame:
     """One row per catalog match key (trimmed, lower-cased name) with genre and premium."""
     return catalog.groupBy(C.catalog_key("channel").alias("_ckey")).agg(
