@@ -7,12 +7,13 @@ Jobs that read their own previous output write the next state through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope import rules as R
 from viewscope.functions import columns as C
 from viewscope.operators.master import MASTER_COLUMNS, dedupe_sessions, viewing_master
+from viewscope.operators.ordered import hour_bucket, next_value
 from viewscope.plans.tables import VersionedTable, publish_table
 from viewscope.sources.schemas import PROFILE_COLUMNS, PROFILE_VALUE_COLUMNS
 
@@ -149,15 +150,17 @@ def history_rows(export: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of each subscriber with its validity interval.
 
     Export rows are valid until the user's first event; each counting event is valid
-    until the user's next one. A user's events are few, so a window per user is cheap.
+    until the user's next one. The next event is found within hour buckets of a user's
+    events plus a carry from the following bucket, so an account with a large share of
+    all events is still spread over many tasks.
     """
-    ev = counting_events(events)
-    by_user = Window.partitionBy("user_id").orderBy("changed_at", "update_id")
+    ev = counting_events(events).withColumn("_bucket", hour_bucket(F.col("changed_at")))
+    ev = next_value(ev, ["user_id"], "_bucket", ["changed_at", "update_id"], "changed_at", "_next")
     versions = ev.select(
         "user_id",
         "update_id",
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(by_user).alias("valid_to"),
+        F.col("_next").alias("valid_to"),
         (F.col("op") == "delete").alias("is_deleted"),
         *[F.when(F.col("op") == "upsert", F.col(c)).alias(c) for c in PROFILE_VALUE_COLUMNS],
     )
