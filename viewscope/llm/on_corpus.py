@@ -5,10 +5,10 @@ result row per document, piece or match, with digests instead of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.llm import packing
+from viewscope.llm import packing, secret_scan
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -21,3 +21,18 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
+
+
+def _span_list(spans) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def secret_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Where every document holds credentials: counts of the base kinds and all spans."""
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = secret_scan.find_secrets(_table(spark, path, "documents").select("doc_id", "text"))
+    spans = F.col("secret_spans")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    base_spans = F.filter(spans, lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *counts, F.sha2(_span_list(base_spans), 256).alias("base_sha256"), _span_list(spans).alias("spans"))
