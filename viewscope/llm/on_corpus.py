@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.llm import packing, secret_scan
+from viewscope.llm import decontamination, packing, secret_scan
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -36,3 +36,18 @@ def secret_spans(spark: SparkSession, path: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     base_spans = F.filter(spans, lambda s: s["kind"].isin(base))
     return found.select("doc_id", *counts, F.sha2(_span_list(base_spans), 256).alias("base_sha256"), _span_list(spans).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document repeats ten or more words of a benchmark item."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_overlap(docs, _table(spark, path, "benchmark"))
+    items = decontamination.matched_items()
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewscope.llm.arrow_batches import by_size
+
 END_ID = 1
 #: Distinct words whose ids a Python worker keeps between batches.
 WORDS_KEPT = 1_000_000
@@ -252,18 +254,6 @@ class Packer:
             self.next_sequence += 1
 
 
-def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts batches where the texts reach BATCH_BYTES; a longer text stands alone."""
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < batch.num_rows:
-            before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, side="right")))
-            yield batch.slice(at, end - at)
-            at = end
-
-
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file's text; by default the word vocabulary in ``TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -312,7 +302,7 @@ def pack_documents(
             return out
 
         packer = Packer(limits, TaskContext.get().partitionId() << 40, emit)
-        for part in _by_size(batches):
+        for part in by_size(batches, 1, BATCH_BYTES):
             encoded, loss_from = encode(part.column(1)), [0] * part.num_rows
             if prompt_column:
                 prompts = [x[:-1] for x in encode(part.column(2))]
