@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.llm import decontamination, packing, secret_scan
+from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -51,3 +52,8 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's group of near-duplicates over pairs of words, and whether it is the one kept."""
+    return near_duplicate_groups(_table(spark, path, "documents"), Settings(words=2))
