@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.llm import decontamination, packing, secret_scan
+from viewscope.llm.language_model import score_texts
+from viewscope.llm.license_scan import find_licenses
 from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
+from viewscope.llm.nearest_vectors import top_inner_products
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -57,3 +60,29 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Every document's group of near-duplicates over pairs of words, and whether it is the one kept."""
     return near_duplicate_groups(_table(spark, path, "documents"), Settings(words=2))
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five rows with the highest inner product for every fiftieth embedding, in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))).cast("double"))
+    found = top_inner_products(_table(spark, path, "embeddings").select("vec_id", steps.alias("vector")), every=50, k=5)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def text_likelihoods(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's log10 probability under a language model trained on about six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(_table(spark, path, "documents"), held_out)
+
+
+def license_notices(spark: SparkSession, path: str) -> DataFrame:
+    """The licences that every document names, with its most similar notice."""
+    found = find_licenses(_table(spark, path, "documents").select("doc_id", "text"))
+    notices = F.col("license_notices")
+    return found.select(
+        "doc_id",
+        F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["license"]))).alias("licenses"),
+        F.size(notices).alias("n_notices"),
+        F.get(notices, F.lit(0))["score"].alias("best_score"),
+        F.get(notices, F.lit(0))["notice"].alias("best_notice"),
+    )
