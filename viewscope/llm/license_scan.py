@@ -3,8 +3,8 @@
 A notice is a whole text, a line or a sentence. Its words, in lower case and without punctuation,
 are compared to each template's by the Dice coefficient over pairs of neighbouring words. Two
 sets can only be that similar if their sizes are close, so only templates of a fitting size are
-compared. Nor can they be unless they share one of a few pairs of each template, so text without a
-word from these is ruled out first. Everything runs as Spark's own functions, row by row, without a
+compared. Nor can they be unless they share one of a few pairs of each template, so text without
+any of these is ruled out first. Everything runs as Spark's own functions, row by row, without a
 shuffle.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +56,17 @@ def _template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def marker_words(templates: tuple[Template, ...], ratio: float) -> list[str]:
-    """Words of which every notice holds at least one.
+def marker_pairs(templates: tuple[Template, ...], ratio: float) -> list[tuple[str, str]]:
+    """Pairs of words of which every notice holds at least one.
 
     A notice shares at least ``ratio`` of a template's n pairs. So it has one of any set that is larger
     than the number of pairs it may lack; those with the longest words are the rarest.
     """
     found = set()
     for pairs in filter(None, (_template_pairs(t.text) for t in templates)):
-        longest = sorted((max(p.split(), key=len) for p in pairs), key=len, reverse=True)
-        found.update(longest[: len(pairs) - math.ceil(ratio * len(pairs) - 1e-9) + 1])
-    return sorted(found)
+        spare = len(pairs) - math.ceil(ratio * len(pairs) - 1e-9)
+        found.update(sorted(pairs, key=lambda p: (-max(map(len, p.split())), p))[: spare + 1])
+    return sorted(tuple(pair.split()) for pair in found)
 
 
 def _words(text: Column) -> Column:
@@ -105,12 +107,21 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
         best = F.array_max(F.array(*scores))
         return F.struct(best["score"].alias("score"), best["license"].alias("license"), F.trim(unit["text"]).alias("notice"))
 
-    marked = "|".join(marker_words(templates, ratio))
+    markers = marker_pairs(templates, ratio)
+
+    def marked(lowered: Column) -> Column:
+        checks = []
+        for pair in markers:
+            rarer, other = sorted(pair, key=len, reverse=True)
+            near = lowered.rlike(rf"\b{_BREAKS.join(pair)}\b")  # slower, so only after a long word was found, if there is one
+            checks.append(F.contains(lowered, F.lit(rarer)) & F.contains(lowered, F.lit(other)) & near if len(rarer) > 5 else near)
+        return reduce(or_, checks)
+
     text = F.coalesce("text", F.lit(""))
     texts = F.concat(F.array(text), F.split(text, "\n"), F.split(text, r"\n|(?<=[.!?;]) +"))
-    units = F.filter(texts, lambda t: F.lower(t).rlike(marked))
+    units = F.filter(texts, lambda t: F.exists(F.array(F.lower(t)), marked))
     paired = F.transform(units, lambda t: F.struct(t.alias("text"), _pairs(_words(t)).alias("pairs")))
     fitting = F.filter(paired, lambda u: F.size(u["pairs"]).between(fewest - 1e-9, most + 1e-9))
     found = F.filter(F.transform(fitting, compared), lambda notice: notice["score"] >= threshold)
     notices = F.sort_array(F.array_distinct(found), asc=False).cast(_NOTICES)
-    return docs.withColumn("license_notices", F.when(F.lower(text).rlike(marked), notices).otherwise(F.array().cast(_NOTICES)))
+    return docs.withColumn("license_notices", F.when(F.exists(F.array(F.lower(text)), marked), notices).otherwise(F.array().cast(_NOTICES)))

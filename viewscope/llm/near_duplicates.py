@@ -17,7 +17,7 @@ candidates is lost.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,13 +140,13 @@ def _fingerprint(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def signature_table(docs: DataFrame, settings: Settings) -> DataFrame:
+def signature_table(docs: DataFrame, settings: Settings, sign: Callable[[list[np.ndarray], int], np.ndarray] = super_minhash) -> DataFrame:
     """One row for each document: its set's fingerprint, size and band keys, and a hash of its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 2, BATCH_BYTES):
             sets = shingle_sets(batch.column(2), settings.words)
-            keys = _band_keys(super_minhash(sets, settings.bands * settings.rows), settings.bands, settings.rows)
+            keys = _band_keys(sign(sets, settings.bands * settings.rows), settings.bands, settings.rows)
             bands = [k if len(s) else None for k, s in zip(keys, sets)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(map(_fingerprint, sets), pa.binary()), pa.array(map(len, sets), pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
@@ -226,15 +226,20 @@ def _other_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return stray.join(others, "bucket").where("component <> other_component").where(may_link)
 
 
-def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: Settings = Settings(), sign: Callable[[list[np.ndarray], int], np.ndarray] = super_minhash
+) -> DataFrame:
     """Returns doc_id, n_shingles, component_id (the group's smallest doc_id) and kept for each document.
 
+    ``sign`` turns shingle sets into signatures of a given number of slots, which agree in a slot about
+    as often as the sets are similar.
+
     Texts with equal sets are one node, however many there are. A document is kept if its id is the
     group's. Texts that are null or have no words are linked with nothing and kept. A null doc_id is
     never a group's id unless the whole group has none; then all of them are kept. Rows with the same
     doc_id are grouped by their own texts. Other columns are ignored; an empty table stays empty.
     """
-    rows = signature_table(docs.select("doc_id", "text"), settings).checkpoint()
+    rows = signature_table(docs.select("doc_id", "text"), settings, sign).checkpoint()
     nodes = (
         rows.where("set_id is not null")
         .groupBy("set_id")

@@ -13,6 +13,8 @@ from viewscope.llm.language_model import score_texts
 from viewscope.llm.license_scan import find_licenses
 from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
 from viewscope.llm.nearest_vectors import top_inner_products
+from viewscope.llm.paragraph_dedup import repeated_paragraphs
+from viewscope.llm.quality_classifier import score_quality
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -86,3 +88,15 @@ def license_notices(spark: SparkSession, path: str) -> DataFrame:
         F.get(notices, F.lit(0))["score"].alias("best_score"),
         F.get(notices, F.lit(0))["notice"].alias("best_notice"),
     )
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's probability of good quality and whether it is accepted."""
+    scored = score_quality(_table(spark, path, "documents"), _table(spark, path, "labels"))
+    return scored.select("doc_id", "quality_probability", "accepted")
+
+
+def paragraph_repeats(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's paragraphs that repeat an earlier one of the corpus, by their places from 0."""
+    found = repeated_paragraphs(_table(spark, path, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_paragraphs", F.size("repeated").alias("n_repeated"), "repeated")
