@@ -118,7 +118,7 @@ def _fit(rows: DataFrame, view: str, label: Column, settings: Settings) -> np.nd
 
 def _vote(view: str, weights: np.ndarray) -> Column:
     """The log-odds that a classifier gives a row."""
-    products = F.zip_with(view, F.array(*(F.lit(float(w)) for w in weights[:-1])), lambda x, w: x * w / 127.0)
+    products = F.zip_with(view, F.lit(weights[:-1]), lambda x, w: x * w / 127.0)
     return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
 
 
