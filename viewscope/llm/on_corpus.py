@@ -15,6 +15,7 @@ from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
 from viewscope.llm.nearest_vectors import top_inner_products
 from viewscope.llm.paragraph_dedup import repeated_paragraphs
 from viewscope.llm.quality_classifier import score_quality
+from viewscope.llm.substring_dedup import remove_repeats
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -100,3 +101,12 @@ def paragraph_repeats(spark: SparkSession, path: str) -> DataFrame:
     """Every document's paragraphs that repeat an earlier one of the corpus, by their places from 0."""
     found = repeated_paragraphs(_table(spark, path, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_paragraphs", F.size("repeated").alias("n_repeated"), "repeated")
+
+
+def repeated_strings(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    found = remove_repeats(_table(spark, path, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
