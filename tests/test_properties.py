@@ -102,15 +102,19 @@ def _master_rows(d):
     return duck(d).execute(MASTER_CTE + " SELECT * FROM m").fetchdf()
 
 
-def test_preference_matrix_matches_long_counts(spark, odd):
+def test_preference_matrix_matches_long_counts(spark, odd, scratch_dir):
     sessions, profiles = _tables(spark, odd)
-    wide = insights.preference_matrix(sessions, profiles).collect()
+    path = f"{scratch_dir}/matrix"
+    insights.preference_matrix(sessions, profiles).write.parquet(path)
+    wide = spark.read.parquet(path).collect()
     cells = Counter()
     for row in wide:
         for ch, v in row.asDict().items():
             if ch != "age_group" and v:
-                cells[(row.age_group, None if ch == "(none)" else ch)] = v
-    long = {(r.age_group, r.channel): r.sessions for r in reports.channel_sessions_by_age_group(sessions, profiles).collect()}
+                cells[(row.age_group, ch)] = v
+    long = Counter()
+    for r in reports.channel_sessions_by_age_group(sessions, profiles).collect():
+        long[r.age_group, " ".join((r.channel or "").lower().split()) or "(none)"] += r.sessions
     assert dict(cells) == long
 
 

@@ -50,8 +50,15 @@ def local_timestamp(text, rules: R.Rules = R.DEFAULT_RULES) -> Column:
 
 def epoch_micros_ntz(ts) -> Column:
     """Microseconds since 1970-01-01 of a UTC timestamp_ntz, independent of time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    t = _col(ts)
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def hour_start(ts) -> Column:
+    """The full hour of a timestamp_ntz, as a timestamp_ntz in any session time zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def clock_minutes(duration, pattern: str = R.DURATION_PATTERN) -> Column:

@@ -237,7 +237,7 @@ def inactive_subscribers(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
             F.max(~C.is_missing_text("email")).alias("reachable_by_email"),
         )
     )
-    watchers = sessions.select("user_id").where(F.col("user_id").isNotNull())
+    watchers = sessions.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     return per_user.join(watchers, "user_id", "left_anti").select(
         "user_id", F.col("profile_rows").cast("bigint"), "reachable_by_email"
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from viewscope import rules as R
 from viewscope.functions import columns as C
 from viewscope.operators.master import (
-    bounded_values,
     labelled_user_rows,
     profile_rollup,
     session_facts,
@@ -24,9 +23,6 @@ from viewscope.operators.master import (
     with_catalog,
 )
 
-# Most raw channel names the preference matrix turns into columns.
-MAX_PIVOT_CHANNELS = 10_000
-
 # Demographic dimensions used by the segment reports: output name -> label column.
 SEGMENT_DIMENSIONS = {
     "gender": "gender_cleaned",
@@ -82,23 +78,19 @@ def usage_by_genre(sessions, profiles, catalog, rules=R.DEFAULT_RULES) -> DataFr
 
 
 def preference_matrix(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:
-    """Sessions per age band (rows) and raw channel (one column each), empty cells 0.
+    """Sessions per age band (rows) and channel (one column each), empty cells 0.
 
-    The channel list is read from the data once (a distinct over channels, checked to
-    stay under MAX_PIVOT_CHANNELS); the cells are then one aggregation over
-    per-subscriber counts.
+    Columns are channel names without regard to case and extra white space; sessions
+    without a channel name are in ``(none)``. Only the small table of counts per band and
+    channel is pivoted.
     """
     facts = _facts(sessions, rules)
     rows = labelled_user_rows(facts, profiles, ["channel"], ["age_group"], rules)
-    rows = rows.withColumn("channel", F.coalesce("channel", F.lit("(none)")))
-    channels = bounded_values(rows, "channel", MAX_PIVOT_CHANNELS)
-    # One conditional sum per channel (what a pivot does), named after the raw value;
-    # built directly so case variants of a name never have to be referenced by name.
-    cells = [
-        F.coalesce(F.sum(F.when(F.col("channel") == ch, F.col("_n"))), F.lit(0)).cast("bigint").alias(ch)
-        for ch in channels
-    ]
-    return rows.groupBy("age_group").agg(*cells).orderBy("age_group")
+    name = F.coalesce(F.nullif(C.normalize_channel("channel"), F.lit("")), F.lit("(none)"))
+    counts = rows.groupBy("age_group", name.alias("channel")).agg(F.sum("_n").cast("bigint").alias("n")).checkpoint()
+    channels = [r.channel for r in counts.select("channel").distinct().orderBy("channel").collect()]
+    wide = counts.groupBy("age_group").pivot("channel", channels).agg(F.first("n"))
+    return wide.na.fill(0).orderBy("age_group")
 
 
 def weekday_hour_heatmap(sessions, profiles, rules=R.DEFAULT_RULES) -> DataFrame:

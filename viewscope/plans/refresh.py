@@ -240,15 +240,15 @@ def refresh_master(
     """
     table = VersionedTable(spark, f"{base}/tables/viewing_master_incremental")
     _, meta = table.head()
-    high = meta.get("high_water")
+    high = meta.get("high_water_us")
     parts_map = {int(k): v for k, v in meta.get("parts", {}).items()}
     landed = sessions_raw
     if high is not None:
-        landed = landed.where(F.col("loaded_at") > F.lit(high).cast("timestamp"))
+        landed = landed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(high).cast("bigint")))
     if until is not None:
         landed = landed.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
     stats = landed.agg(
-        F.max("loaded_at").cast("string").alias("hw"), F.collect_set(_part(F.col("session_id"))).alias("parts")
+        F.unix_micros(F.max("loaded_at")).alias("hw"), F.collect_set(_part(F.col("session_id"))).alias("parts")
     ).first()
     if stats["hw"] is None:
         return read_master(table)
@@ -264,13 +264,12 @@ def refresh_master(
         old = spark.read.option("basePath", table.root).parquet(*old_paths).select(
             *MASTER_COLUMNS, "_ver", _part(F.col("session_id")).alias("_part")
         )
-        both = old.unionByName(fresh)
-        best = both.groupBy("session_id").agg(F.max("_ver").alias("_best"))
-        merged = both.join(best, "session_id").where(F.col("_ver") == F.col("_best")).drop("_best")
+        # Rows of this run landed after all merged ones, so they replace those of their session.
+        merged = old.join(newest.select("session_id"), "session_id", "left_anti").unionByName(fresh)
     current, _ = table.head()
     version = 0 if current is None else current + 1
     new_map = {**parts_map, **{p: version for p in touched}}
-    table.commit(merged, {"high_water": stats["hw"], "parts": new_map}, partition_by=["_part"])
+    table.commit(merged.repartition("_part"), {"high_water_us": stats["hw"], "parts": new_map}, partition_by=["_part"])
     return read_master(table)
 
 

@@ -67,9 +67,12 @@ def _merge_batches(
     keys: list[str],
     partial,
     sums: list[str],
-) -> VersionedTable:
-    """Runs ``partial(batch_df)`` on each micro-batch and adds its ``sums`` columns into
-    the running table keyed by ``keys``."""
+    publish,
+    latest: tuple[str, ...] = (),
+) -> DataFrame:
+    """Runs ``partial(batch_df)`` on each micro-batch and merges it into the running table
+    keyed by ``keys``: ``sums`` columns are added up, of ``latest`` ones the greatest stays.
+    ``publish`` turns the table into the result; it runs after every batch."""
     table = VersionedTable(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -80,8 +83,11 @@ def _merge_batches(
         current = table.read()
         if current is not None:
             part = current.unionByName(part)
-        merged = part.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        merged = part.groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in latest]
+        )
         table.commit(merged, {"batch_id": batch_id})
+        publish(table.read())
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -90,7 +96,7 @@ def _merge_batches(
         .start()
     )
     query.awaitTermination()
-    return table
+    return publish(table.read())
 
 
 def _profile_multiplicity(profiles: DataFrame) -> DataFrame:
@@ -117,16 +123,16 @@ def streaming_minutes_by_hour(
             "hour_of_day", (F.col("_m") * k).alias("minutes_sum"), (F.col("_v") * k).alias("valued")
         )
 
-    table = _merge_batches(
+    def publish(state: DataFrame) -> DataFrame:
+        result = state.select(
+            "hour_of_day", F.when(F.col("valued") > 0, F.col("minutes_sum")).cast("bigint").alias("minutes")
+        )
+        return publish_table(result, "minutes_by_hour_live", f"{base}/tables/minutes_by_hour_live")
+
+    return _merge_batches(
         spark, stream, f"{base}/tables/minutes_by_hour_stream", f"{base}/checkpoints/minutes_by_hour",
-        ["hour_of_day"], partial, ["minutes_sum", "valued"],
-    )
-    result = table.read().select(
-        "hour_of_day", F.when(F.col("valued") > 0, F.col("minutes_sum")).cast("bigint").alias("minutes")
-    )
-    return publish_table(result, "minutes_by_hour_live", f"{base}/tables/minutes_by_hour_live").orderBy(
-        F.asc_nulls_first("hour_of_day")
-    )
+        ["hour_of_day"], partial, ["minutes_sum", "valued"], publish,
+    ).orderBy(F.asc_nulls_first("hour_of_day"))
 
 
 def late_tolerant_hourly_minutes(
@@ -144,8 +150,8 @@ def late_tolerant_hourly_minutes(
     def partial(batch: DataFrame) -> DataFrame:
         utc = C.parse_recorded_utc("recorded_at", rules.recorded_at_pattern)
         rows = batch.select(
-            F.date_trunc("hour", C.to_local(utc, rules.offset_hours)).alias("window_start"),
-            (C.epoch_micros_ntz(F.date_trunc("hour", utc)) + F.lit(hour)).alias("_close_us"),
+            C.hour_start(C.to_local(utc, rules.offset_hours)).alias("window_start"),
+            (C.epoch_micros_ntz(C.hour_start(utc)) + F.lit(hour)).alias("_close_us"),
             F.unix_micros("loaded_at").alias("_landed_us"),
             C.clock_minutes("duration", rules.duration_pattern).alias("_m"),
         ).where(F.col("window_start").isNotNull())
@@ -158,22 +164,23 @@ def late_tolerant_hourly_minutes(
             F.max("_landed_us").alias("_seen_us"),
         )
 
-    table = _merge_batches(
+    def publish(state: DataFrame) -> DataFrame:
+        result = state.select(
+            "window_start",
+            F.col("sessions").cast("bigint"),
+            F.when(F.col("valued") > 0, F.col("minutes_sum")).cast("bigint").alias("minutes"),
+            F.col("dropped_rows").cast("bigint"),
+        )
+        seen = state.agg(F.max("_seen_us")).first()[0]
+        close_us = C.epoch_micros_ntz(F.col("window_start")) - F.lit(rules.offset_hours * hour) + F.lit(hour)
+        closed = result.where(close_us + F.lit(allowed_hours * hour) < F.lit(seen))
+        publish_table(closed, "hourly_minutes_closed", f"{base}/tables/hourly_minutes_closed")
+        return result
+
+    return _merge_batches(
         spark, stream, f"{base}/tables/hourly_minutes_state", f"{base}/checkpoints/hourly_minutes",
-        ["window_start"], partial, ["sessions", "minutes_sum", "valued", "dropped_rows", "_seen_us"],
-    )
-    state = table.read()
-    result = state.select(
-        "window_start",
-        F.col("sessions").cast("bigint"),
-        F.when(F.col("valued") > 0, F.col("minutes_sum")).cast("bigint").alias("minutes"),
-        F.col("dropped_rows").cast("bigint"),
+        ["window_start"], partial, ["sessions", "minutes_sum", "valued", "dropped_rows"], publish, ("_seen_us",),
     )
-    seen = state.select(F.max("_seen_us")).scalar()
-    close_us = C.epoch_micros_ntz(F.col("window_start")) - F.lit(rules.offset_hours * hour) + F.lit(hour)
-    closed = result.where(close_us + F.lit(allowed_hours * hour) <= seen)
-    publish_table(closed, "hourly_minutes_closed", f"{base}/tables/hourly_minutes_closed")
-    return result
 
 
 def streaming_channel_leaderboard(
@@ -187,15 +194,16 @@ def streaming_channel_leaderboard(
         )
         return facts.groupBy("local_date", "channel").agg(F.sum("duration_minutes").alias("minutes"))
 
-    table = _merge_batches(
+    def publish(state: DataFrame) -> DataFrame:
+        w = Window.partitionBy("local_date").orderBy(F.desc("minutes"), F.asc("channel"))
+        board = (
+            state.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= top)
+            .select("local_date", F.col("rank").cast("int"), "channel", F.col("minutes").cast("bigint"))
+        )
+        return publish_table(board, "channel_leaderboard", f"{base}/tables/channel_leaderboard")
+
+    return _merge_batches(
         spark, stream, f"{base}/tables/channel_minutes_state", f"{base}/checkpoints/channel_leaderboard",
-        ["local_date", "channel"], partial, ["minutes"],
-    )
-    w = Window.partitionBy("local_date").orderBy(F.desc("minutes"), F.asc("channel"))
-    board = (
-        table.read()
-        .withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("local_date", F.col("rank").cast("int"), "channel", F.col("minutes").cast("bigint"))
+        ["local_date", "channel"], partial, ["minutes"], publish,
     )
-    return publish_table(board, "channel_leaderboard", f"{base}/tables/channel_leaderboard")
