@@ -191,7 +191,9 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
         if waiting:
             yield close()
 
-    return equal.union(pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, _SPANS))
+    # A stated number of partitions isn't merged into fewer: little data takes long to sort here.
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return equal.union(pieces.repartition(n_parts, "anchor").sortWithinPartitions("anchor").mapInArrow(sort, _SPANS))
 
 
 def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
