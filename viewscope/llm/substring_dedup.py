@@ -8,13 +8,15 @@ occur twice are neighbours.
 The suffix array is built by linear grouping: suffixes are grouped by their longest Lyndon prefix, from
 the highest group down, as each group extends the groups of the suffixes before its own, found
 by pointers to the previous smaller one. One pass over the groups then puts every suffix in place.
+Many anchors' arrays are built side by side, a step of all at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,86 +28,153 @@ from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.near_duplicates import _mix
 
 BATCH_BYTES = 4 << 20
-#: Bytes of an anchor.
-ANCHOR = 32
-#: Bytes of stretches that one suffix array holds, unless those of one anchor are more.
-ARRAY_BYTES = 1 << 16
+#: Bytes of stretches that are sorted side by side, unless those of one anchor are more.
+ARRAY_BYTES = 1 << 20
 
 _STRETCHES = "anchor long, digest long, row long, start int, length int"
 _SPANS = "row long, start int, length int"
 
 
-def suffix_array(text: bytes) -> list[int]:
-    """The starts of all suffixes in their order."""
-    n = len(text)
-    values = sorted(set(text))
-    group = [0] * n
-    members = [[] for _ in values]
-    number = {value: i for i, value in enumerate(values)}
-    for i, value in enumerate(text):
-        group[i] = number[value]
-        members[number[value]].append(i)
-    above, below = [i + 1 for i in range(len(values))], [i - 1 for i in range(len(values))]
-    waiting = list(range(n + 1))  # from each place (plus 1) the way to the last one before that waits for its group
-    smaller = [-1] * n
-    done = []
-    current = len(values) - 1
-    while current >= 0:
-        own = [i for i in members[current] if group[i] == current]
-        for i in own:
-            waiting[i + 1] = i
-        hits: Counter[int] = Counter()
-        for i in own:
-            at = i
-            while waiting[at] != at:
-                waiting[at] = waiting[waiting[at]]
-                at = waiting[at]
-            smaller[i] = at - 1
-            if at:
-                hits[at - 1] += 1
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+def _lyndon_groups(values: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place its group and the last smaller suffix before it, and for each group its first rank.
+
+    ``values`` has a gap before each text and after the last. Every text goes through its own groups from the
+    highest down; one step handles the current group of all texts.
+    """
+    n, n_texts = len(values), len(gaps) - 1
+    text_of = np.repeat(np.arange(n_texts), np.diff(gaps))
+    real = np.ones(n, bool)
+    real[gaps] = False
+    places = np.flatnonzero(real)
+    places = places[np.argsort(text_of[places] * 256 + values[places], kind="stable")]
+    letter = text_of[places] * 256 + values[places]
+    firsts = np.flatnonzero(np.append(True, letter[1:] != letter[:-1])[: len(letter)])
+    n_groups = len(firsts)
+    members = np.empty(2 * n, np.int64)  # of a group, those who joined it; some have moved on since
+    members[: len(places)] = places
+    start, size = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.int64)
+    start[:n_groups], size[:n_groups] = firsts, np.diff(np.append(firsts, len(places)))
+    group = np.full(n, -1)
+    group[places] = np.repeat(np.arange(n_groups), size[:n_groups])
+    owner = text_of[places[firsts]]
+    same = np.append(owner[1:] == owner[:-1], False)[: len(owner)]
+    below, above = np.full(2 * n, -1), np.full(2 * n, -1)
+    above[:n_groups] = np.where(same, np.arange(1, n_groups + 1), -1)
+    below[1:n_groups] = np.where(same[:-1], np.arange(n_groups)[:-1], -1)
+
+    current = np.flatnonzero(~same)
+    left = gaps[owner[current] + 1].copy()  # ranks are places too, given out from each text's end
+    rank = np.zeros(2 * n, np.int64)
+    waiting = np.arange(n)  # the way to the last place before that waits for its group
+    smaller = np.full(n, -1)
+    n_members = len(places)
+    while len(current):
+        sizes = size[current]
+        own = members[_ranges(start[current], sizes)]
+        of = np.repeat(np.arange(len(current)), sizes)
+        stays = group[own] == current[of]
+        own, of = own[stays], of[stays]
+        left -= np.bincount(of, minlength=len(current))
+        rank[current] = left
+        waiting[own] = own - 1
+        at = own - 1
+        while True:
+            further = waiting[waiting[at]]
+            if (further == at).all():
+                break
+            waiting[at] = further
+            at = further
+        waiting[own] = smaller[own] = at
         # A suffix that this group follows more often is larger, and all are larger than those it doesn't follow.
-        new: dict[tuple[int, int], int] = {}
-        for i, times in sorted(hits.items(), key=lambda x: -x[1]) if len(hits) > 1 else hits.items():
-            old = group[i]
-            if (old, times) not in new:
-                fresh = new[old, times] = len(members)
-                members.append([])
-                above.append(above[old])
-                below.append(old)
-                if above[old] < len(below) - 1 and above[old] >= 0:
-                    below[above[old]] = fresh
-                above[old] = fresh
-            group[i] = new[old, times]
-            members[group[i]].append(i)
-        done.append((current, len(own)))
+        hit = np.sort(at[real[at]])
+        if len(hit):
+            first = np.flatnonzero(np.append(True, hit[1:] != hit[:-1]))
+            times = np.diff(np.append(first, len(hit)))
+            hit = hit[first]
+            old = group[hit]
+            if len(hit) > 1:
+                order = np.argsort(old * n + times, kind="stable")
+                hit, times, old = hit[order], times[order], old[order]
+            other_old = np.append(True, old[1:] != old[:-1])
+            first = np.flatnonzero(other_old | np.append(True, times[1:] != times[:-1]))
+            old, lowest = old[first], other_old[first]
+            highest = np.append(lowest[1:], True)
+            fresh = np.arange(n_groups, n_groups + len(first))
+            start[fresh], size[fresh] = n_members + first, np.diff(np.append(first, len(hit)))
+            members[n_members : n_members + len(hit)] = hit
+            group[hit] = np.repeat(fresh, size[fresh])
+            below[fresh] = np.where(lowest, old, fresh - 1)
+            over = above[old]
+            above[fresh] = np.where(highest, over, fresh + 1)
+            below[over[highest]] = fresh[highest]
+            above[old[lowest]] = fresh[lowest]
+            n_groups += len(first)
+            n_members += len(hit)
         current = below[current]
-    free, at = {}, 0
-    for one, size in reversed(done):
-        free[one] = at
-        at += size
-    order, placed = [-1] * n, [False] * n
-    for rank in range(-1, n):
-        i = (order[rank] if rank >= 0 else n) - 1
-        while i >= 0 and not placed[i]:
-            order[free[group[i]]] = i
-            free[group[i]] += 1
-            placed[i] = True
-            i = smaller[i]
-    return order
-
-
-def repeated_starts(stretches: list[bytes], size: int) -> np.ndarray:
-    """Where, in the stretches end to end, strings of ``size`` bytes begin that occur twice within stretches."""
-    text = b"".join(stretches)
-    inside = np.zeros(len(text), bool)
-    at = 0
-    for stretch in stretches:
-        inside[at : at + len(stretch) - size + 1] = True
-        at += len(stretch)
-    order = np.array(suffix_array(text), np.int64)
-    order = order[inside[order]].tolist()
-    found = [(a, b) for a, b in zip(order, order[1:]) if text[a : a + size] == text[b : b + size]]
-    return np.unique(np.array(found, np.int64))
+        more = current >= 0
+        if not more.all():
+            current, left = current[more], left[more]
+    return group, smaller, rank
+
+
+def suffix_arrays(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts with a gap before each and one after the last, and the places where their suffixes start.
+
+    The places come text by text, each text's in the order of its suffixes.
+    """
+    gaps = np.append(0, np.cumsum([len(text) + 1 for text in texts], dtype=np.int64))
+    joined = np.frombuffer(b"\0".join([b"", *texts, b""]), np.uint8)
+    group, smaller, free = _lyndon_groups(joined.astype(np.int64), gaps)
+    waits = np.ones(len(joined), bool)
+    waits[gaps] = False
+    chars = np.flatnonzero(waits)
+    order = np.zeros(len(joined), np.int64)
+    # The suffix before the next one in order is the smallest left of its group, then the last smaller one before it, and so on.
+    rank, end = gaps[:-1].copy(), gaps[1:]
+    at = end - 1
+    while len(at):
+        ready = np.flatnonzero(waits[at])
+        placed = at[ready]
+        own = group[placed]
+        order[free[own]] = placed
+        free[own] += 1
+        waits[placed] = False
+        at[ready] = smaller[placed]
+        done = np.flatnonzero(~waits[at])
+        rank[done] += 1
+        at[done] = order[np.minimum(rank[done], len(order) - 1)] - 1
+        more = rank < end
+        if not more.all():
+            rank, end, at = rank[more], end[more], at[more]
+    return joined, order[chars]
+
+
+def repeated_starts(groups: list[list[bytes]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where strings of ``size`` bytes begin that occur twice within the stretches of a group.
+
+    Returns numbers of stretches, counted through all groups, and places in them.
+    """
+    joined, order = suffix_arrays([b"".join(group) for group in groups])
+    lengths = np.array([len(stretch) for group in groups for stretch in group], np.int64)
+    group_of = np.repeat(np.arange(len(groups)), [len(group) for group in groups])
+    starts = np.cumsum(lengths) - lengths + group_of + 1
+    inside = np.zeros(len(joined), bool)
+    inside[_ranges(starts, np.maximum(lengths - size + 1, 0))] = True
+    order = order[inside[order]]
+    one, other = order[:-1], order[1:]
+    eight = np.lib.stride_tricks.sliding_window_view(joined, 8).copy().view(np.uint64).ravel() if len(joined) >= 8 else joined
+    for part in (size - 8, *range(size - 16, -1, -8), 0):  # neighbours differ late, if at all
+        same = eight[one + part] == eight[other + part]
+        one, other = one[same], other[same]
+    found = np.unique(np.append(one, other))
+    stretch = np.searchsorted(starts, found, side="right") - 1
+    return stretch, found - starts[stretch]
 
 
 def anchored_stretches(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
@@ -116,12 +185,13 @@ def anchored_stretches(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     if len(raw) < size:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-    hashes = np.zeros(len(raw) - ANCHOR + 1, np.uint64)
-    for part in range(0, ANCHOR, 8):
+    anchor = size // 24 * 8  # about a third of a string: shorter ones meet by chance, longer ones cut a text into more stretches
+    hashes = np.zeros(len(raw) - anchor + 1, np.uint64)
+    for part in range(0, anchor, 8):
         hashes = _mix(hashes + eight[part : part + len(hashes)] + np.uint64(part + 1))
     bits = np.uint64(int(len(raw)).bit_length())
     lowest = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)  # of equal pieces the first
-    span, width = 1, size - ANCHOR + 1
+    span, width = 1, size - anchor + 1
     while span < width:
         step = min(span, width - span)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -158,31 +228,31 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     kinds = met.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("one"))
     kinds = kinds.checkpoint()
     equal = met.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row", "start", "length")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1").select("anchor")
-    asked = kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(F.struct("anchor", "n", "one.start", "one.length")).alias("asked"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("one.length").alias("bytes")).where("kinds > 1 and fewest = 1").select("anchor", "bytes")
+    asked = kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(F.struct("bytes", "anchor", "n", "one.start", "one.length")).alias("asked"))
 
     bytes_of = texts.withColumn("text", F.col("text").cast("binary")).join(asked, "row").select("row", "text", F.explode("asked").alias("s"))
-    pieces = bytes_of.select("s.anchor", "row", "s.start", "s.n", F.substring(F.col("text"), F.col("s.start") + 1, F.col("s.length")).alias("piece"))
+    pieces = bytes_of.select("s.bytes", "s.anchor", "row", "s.start", "s.n", F.substring(F.col("text"), F.col("s.start") + 1, F.col("s.length")).alias("piece"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
 
         def close() -> pa.RecordBatch:
-            bounds = np.cumsum([0] + [len(r[4]) for r in waiting])
-            found = repeated_starts([r[4] for r in waiting], size)
-            owner = np.searchsorted(bounds, found, side="right") - 1
-            fresh = np.array([r[3] == 1 for r in waiting])[owner] if len(found) else np.zeros(0, bool)
+            groups = [[r[4] for r in rows] for _, rows in groupby(waiting, key=itemgetter(0))]
+            owner, found = repeated_starts(groups, size)
+            fresh = np.array([r[3] == 1 for r in waiting])[owner]
             found, owner = found[fresh], owner[fresh]
             first = np.flatnonzero(np.append(True, (np.diff(found) != 1) | (np.diff(owner) != 0))[: len(found)])
             final = np.append(first[1:], len(found))[: len(first)] - 1
-            start = [waiting[o][2] + f - bounds[o] for o, f in zip(owner[first], found[first])]
-            columns = [pa.array([waiting[o][1] for o in owner[first]], pa.int64()), pa.array(start, pa.int32()), pa.array(found[final] - found[first] + size, pa.int32())]
+            start = np.array([r[2] for r in waiting])[owner[first]] + found[first]
+            rows = np.array([r[1] for r in waiting])[owner[first]]
+            columns = [pa.array(rows, pa.int64()), pa.array(start.astype(np.int32)), pa.array((found[final] - found[first] + size).astype(np.int32))]
             waiting.clear()
             return pa.RecordBatch.from_arrays(columns, ["row", "start", "length"])
 
         held = 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if held >= ARRAY_BYTES and row[0] != waiting[-1][0]:
                     yield close()
                     held = 0
@@ -191,9 +261,9 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
         if waiting:
             yield close()
 
-    # A stated number of partitions isn't merged into fewer: little data takes long to sort here.
+    # Groups of about the same size take about as many steps, so they go together. A stated number of partitions isn't merged into fewer.
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return equal.union(pieces.repartition(n_parts, "anchor").sortWithinPartitions("anchor").mapInArrow(sort, _SPANS))
+    return equal.union(pieces.repartitionByRange(n_parts, "bytes", "anchor").sortWithinPartitions("bytes", "anchor").mapInArrow(sort, _SPANS))
 
 
 def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -203,8 +273,8 @@ def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
     text included; all occurrences go, the first too. Null texts count as empty and lose nothing, as do texts shorter
     than ``size``. Repeated rows repeat each other's text. Other columns are ignored; an empty table stays empty.
     """
-    if size < ANCHOR:
-        raise ValueError(f"strings have {ANCHOR} bytes at least")
+    if size < 24:
+        raise ValueError("strings have 24 bytes at least")
     spans = repeated_spans(docs, size).groupBy(F.col("row").alias("of_row")).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     rows = _text_rows(docs).join(spans, F.col("row") == F.col("of_row"), "left").select("doc_id", "text", "spans")
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
