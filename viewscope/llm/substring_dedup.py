@@ -14,6 +14,7 @@ Many anchors' arrays are built side by side, a step of all at a time.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.near_duplicates import _mix
+from viewscope.session import work_path
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 18
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of stretches that are sorted side by side, unless those of one anchor are more.
 ARRAY_BYTES = 1 << 20
 
@@ -177,6 +180,14 @@ def repeated_starts(groups: list[list[bytes]], size: int) -> tuple[np.ndarray, n
     return stretch, found - starts[stretch]
 
 
+def _doublings(size: int) -> list[int]:
+    """Lengths, from 8 bytes on, that double up to an anchor's length: a sixth to a third of a string.
+
+    Shorter anchors meet by chance more often, longer ones cut a text into more stretches.
+    """
+    return [8 << i for i in range((size // 24).bit_length() - 1)]
+
+
 def anchored_stretches(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: the anchor's hash, the text, where the run starts and its length in bytes."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -185,13 +196,14 @@ def anchored_stretches(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     if len(raw) < size:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     eight = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(np.uint64).ravel()
-    anchor = size // 24 * 8  # about a third of a string: shorter ones meet by chance, longer ones cut a text into more stretches
-    hashes = np.zeros(len(raw) - anchor + 1, np.uint64)
-    for part in range(0, anchor, 8):
-        hashes = _mix(hashes + eight[part : part + len(hashes)] + np.uint64(part + 1))
+    hashes = eight * _FACTOR
+    for step in _doublings(size):
+        hashes = hashes[:-step] * _FACTOR + hashes[step:]
+        hashes ^= hashes >> np.uint64(29)
+    hashes = _mix(hashes)
     bits = np.uint64(int(len(raw)).bit_length())
     lowest = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)  # of equal pieces the first
-    span, width = 1, size - anchor + 1
+    span, width = 1, size - len(raw) + len(hashes)
     while span < width:
         step = min(span, width - span)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -209,9 +221,21 @@ def _text_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", text).alias("row"), F.col("doc_id"), text.alias("text"))
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """The same rows, read from a table in the shared folder."""
+    spark = table.sparkSession
+    path = work_path(spark, "repeated_strings", uuid.uuid4().hex)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """Rows (row, start, length) of bytes that repeated strings cover; they may overlap."""
 
+    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 0, BATCH_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(anchored_stretches(batch.column(0), size)[0])], ["shared"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, BATCH_BYTES):
             anchor, owner, start, length = anchored_stretches(batch.column(1), size)
@@ -222,13 +246,15 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(digests), rows, pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))], [x.split()[0] for x in _STRETCHES.split(", ")])
 
     texts = _text_rows(docs).select("row", "text")
-    stretches = texts.mapInArrow(cut, _STRETCHES)
-    shared = stretches.groupBy(F.col("anchor").alias("shared")).agg(F.count("*").alias("n")).where("n > 1").select("shared")
-    met = stretches.join(shared, F.col("anchor") == F.col("shared")).drop("shared").checkpoint()
+    shared = texts.select("text").mapInArrow(find_anchors, "shared long").groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
+    # Written tables on both sides of a join let Spark split the rows of a frequent anchor.
+    shared = _written(shared.select("shared"))
+    met = _written(texts.mapInArrow(cut, _STRETCHES).join(shared, F.col("anchor") == F.col("shared")).drop("shared"))
     kinds = met.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("one"))
-    kinds = kinds.checkpoint()
+    kinds = _written(kinds)
     equal = met.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row", "start", "length")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("one.length").alias("bytes")).where("kinds > 1 and fewest = 1").select("anchor", "bytes")
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("one.length").alias("bytes")).where("kinds > 1 and fewest = 1")
+    mixed = _written(mixed.select("anchor", "bytes"))
     asked = kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(F.struct("bytes", "anchor", "n", "one.start", "one.length")).alias("asked"))
 
     bytes_of = texts.withColumn("text", F.col("text").cast("binary")).join(asked, "row").select("row", "text", F.explode("asked").alias("s"))
