@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size, byte_words
 from viewscope.llm.components import connected_components
+from viewscope.llm.written import written
 
 BATCH_BYTES = 8 << 20
 #: Shingles whose permutations are held at once.
@@ -239,19 +240,19 @@ def near_duplicate_groups(
     never a group's id unless the whole group has none; then all of them are kept. Rows with the same
     doc_id are grouped by their own texts. Other columns are ignored; an empty table stays empty.
     """
-    rows = signature_table(docs.select("doc_id", "text"), settings, sign).checkpoint()
-    nodes = (
+    rows = written(signature_table(docs.select("doc_id", "text"), settings, sign))
+    nodes = written(
         rows.where("set_id is not null")
         .groupBy("set_id")
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("doc_id").alias("min_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
         .select("set_id", "row.*", "min_id", "size", "bands", F.monotonically_increasing_id().alias("node"))
-        .checkpoint()
     )
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = members.join(shared, "bucket").checkpoint()
+    members = written(members.join(shared, "bucket"))
     wanted = members.select("node").distinct()
-    sets = _candidate_sets(docs, nodes.select("node", "set_id", "doc_id", "text_hash").join(wanted, "node", "left_semi"), settings.words).checkpoint()
+    sets = _candidate_sets(docs, nodes.select("node", "set_id", "doc_id", "text_hash").join(wanted, "node", "left_semi"), settings.words)
+    sets = written(sets)
 
     checked = None
     component = nodes.select("node", F.col("node").alias("component"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
+from viewscope.llm.written import written
 
 #: Shingles that are hashed for all slots at once.
 CHUNK = 50_000
@@ -51,7 +52,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, settings: Settings
     groups = near_duplicate_groups(lines.select(F.xxhash64("text").alias("doc_id"), "text"), settings, minhash)
     groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("line_hash")).agg(F.min("component_id").alias("cluster"), F.count("*").alias("n"))
     clustered = lines.select("id", "row_key", "place", F.xxhash64("text").alias("line_hash")).distinct().join(groups, "line_hash").drop("line_hash", "n")
-    clustered = clustered.withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "place")).checkpoint()
+    clustered = written(clustered).withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "place"))
     first = clustered.groupBy("cluster").agg(F.min("occurrence").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = clustered.join(first, "cluster").where("occurrence <> first")
     places = repeats.groupBy(F.col("row_key").alias("of_row")).agg(F.array_sort(F.collect_set("place")).alias("repeated"))

@@ -14,7 +14,6 @@ Many anchors' arrays are built side by side, a step of all at a time.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.near_duplicates import _mix
-from viewscope.session import work_path
+from viewscope.llm.written import written
 
 BATCH_BYTES = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -221,14 +220,6 @@ def _text_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", text).alias("row"), F.col("doc_id"), text.alias("text"))
 
 
-def _written(table: DataFrame) -> DataFrame:
-    """The same rows, read from a table in the shared folder."""
-    spark = table.sparkSession
-    path = work_path(spark, "repeated_strings", uuid.uuid4().hex)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """Rows (row, start, length) of bytes that repeated strings cover; they may overlap."""
 
@@ -248,13 +239,13 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     texts = _text_rows(docs).select("row", "text")
     shared = texts.select("text").mapInArrow(find_anchors, "shared long").groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
     # Written tables on both sides of a join let Spark split the rows of a frequent anchor.
-    shared = _written(shared.select("shared"))
-    met = _written(texts.mapInArrow(cut, _STRETCHES).join(shared, F.col("anchor") == F.col("shared")).drop("shared"))
+    shared = written(shared.select("shared"))
+    met = written(texts.mapInArrow(cut, _STRETCHES).join(shared, F.col("anchor") == F.col("shared")).drop("shared"))
     kinds = met.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("one"))
-    kinds = _written(kinds)
+    kinds = written(kinds)
     equal = met.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("row", "start", "length")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest"), F.sum("one.length").alias("bytes")).where("kinds > 1 and fewest = 1")
-    mixed = _written(mixed.select("anchor", "bytes"))
+    mixed = written(mixed.select("anchor", "bytes"))
     asked = kinds.join(mixed, "anchor").groupBy(F.col("one.row").alias("row")).agg(F.collect_list(F.struct("bytes", "anchor", "n", "one.start", "one.length")).alias("asked"))
 
     bytes_of = texts.withColumn("text", F.col("text").cast("binary")).join(asked, "row").select("row", "text", F.explode("asked").alias("s"))
