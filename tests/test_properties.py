@@ -252,6 +252,14 @@ def test_age_imputation_beats_majority_on_held_out(spark, data_root):
     assert accuracy >= majority
 
 
+def test_age_imputation_covers_viewers_without_channels(spark, small_dir):
+    sessions, profiles = _tables(spark, small_dir)
+    viewer = sessions.where("user_id is not null and user_id % 5 = 0").agg(F.min("user_id")).first()[0]
+    blanked = sessions.withColumn("channel", F.when(F.col("user_id") != viewer, F.col("channel")))
+    known = {r.user_id: r.is_holdout for r in models.age_group_imputation(blanked, profiles).collect()}
+    assert viewer in known
+
+
 def test_recommendations_are_unwatched_and_capped(spark, small_dir):
     sessions = rd.load_sessions(spark, small_dir)
     recs = models.channel_recommendations(sessions)
