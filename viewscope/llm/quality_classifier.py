@@ -1,5 +1,8 @@
 """Judges the quality of documents by co-training two classifiers.
 
+A good document is of good quality and not toxic. A few words can make a text toxic, and inflected forms
+of them too, so each word and its first letters count for themselves.
+
 One classifier sees the text's content: its words and how kinds of characters follow each other.
 The other sees what is known of the page: source, language, length and layout. Both start from the
 labelled documents. In each round, either names the unlabelled documents that it is sure of, and the
@@ -19,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +30,12 @@ from pyspark.sql import types as T
 from viewscope.llm.arrow_batches import by_size, byte_words
 
 BATCH_BYTES = 8 << 20
-WORD_SLOTS = 256
+#: Slots for words by hash: so many that a telling word hardly ever shares one with a word of the same text.
+WORD_SLOTS = 1 << 18
+#: Slots that the content view weighs: those whose words differ most between good and bad documents.
+TELLING_SLOTS = 1 << 12
+#: Letters at a word's start that stand for all of its forms.
+STEM = 5
 PAGE_SLOTS = 64
 
 #: Kinds of characters; bytes of other scripts are kind 15 and all others kind 0.
@@ -36,9 +45,10 @@ for _kind, _members in enumerate(_KINDS, 1):
     _KIND_OF[list(_members.encode())] = _kind
 _KIND_OF[128:] = 15
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_LOWER[9:14] = 32
+#: Letters make words, A-Z in lower case; all other ASCII characters part them.
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[:128] = 32
+_LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 
 
 @dataclass(frozen=True)
@@ -59,13 +69,24 @@ class Views:
     page: np.ndarray
     both: np.ndarray
 
-    def probability(self, content: np.ndarray, page: np.ndarray) -> np.ndarray:
-        votes = np.stack([content @ self.content[:-1] + self.content[-1], page @ self.page[:-1] + self.page[-1]], 1)
+    def probability(self, content: np.ndarray, words: np.ndarray, cuts: np.ndarray, page: np.ndarray) -> np.ndarray:
+        votes = np.stack([content_odds(self.content, content, words, cuts), page / 127.0 @ self.page[:-1] + self.page[-1]], 1)
         return 1 / (1 + np.exp(-np.clip(votes @ self.both[:-1] + self.both[-1], -500, 500)))
 
 
-def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """What the content view and the page view see of each document, as numbers from 0 to 127."""
+def content_odds(weights: np.ndarray, content: np.ndarray, words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The log-odds that the content view gives each document."""
+    n_numbers = content.shape[1]
+    owner = np.repeat(np.arange(len(content)), np.diff(cuts))
+    return content / 127.0 @ weights[:n_numbers] + np.bincount(owner, weights[n_numbers + words], len(content)) + weights[-1]
+
+
+def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What the views see of each document.
+
+    For the content view, numbers from 0 to 127, the slots of all documents' words in order and the
+    places where each document's slots begin and end; for the page view, numbers from 0 to 127.
+    """
     n = len(texts)
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + n + 1]
@@ -75,23 +96,38 @@ def features(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.nd
     owner = np.repeat(np.arange(n), lengths)
     follows = owner[1:] == owner[:-1]
     steps = np.bincount((owner[1:] * 256 + kinds[:-1] * 16 + kinds[1:])[follows], minlength=n * 256).reshape(n, 256)
-    words, cuts = byte_words(texts, _LOWER)
+    words, cuts = byte_words(texts, _LETTERS)
     n_words = np.diff(cuts)
     coded = words.dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int64)
-    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    word_owner = np.repeat(np.arange(n), n_words)
-    held = np.bincount(word_owner * WORD_SLOTS + (hashes % np.uint64(WORD_SLOTS)).astype(np.int64)[codes], minlength=n * WORD_SLOTS).reshape(n, WORD_SLOTS)
-    distinct = np.bincount(np.unique(word_owner * max(1, len(hashes)) + codes) // max(1, len(hashes)), minlength=n)
+    size = max(1, len(coded.dictionary))
+    held = _distinct(np.repeat(np.arange(n), n_words) * size + coded.indices.to_numpy())
+    distinct = np.bincount(held // size, minlength=n)
+    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, STEM).dictionary_encode()
+    word_slots, stem_slots = (_slots(x) for x in (coded.dictionary, stems.dictionary))
+    both = [slots[held % size] for slots in (word_slots, stem_slots[stems.indices.to_numpy()])]
+    seen = _distinct(np.concatenate([held // size * WORD_SLOTS + x for x in both]))
+    seen_cuts = np.searchsorted(seen, np.arange(n + 1) * WORD_SLOTS)
     share = lambda part, whole: part / np.maximum(1, whole)
-    content = np.column_stack([np.sqrt(share(steps, lengths[:, None])), np.sqrt(share(held, n_words[:, None])), share(distinct, n_words)])
+    content = np.column_stack([np.sqrt(share(steps, lengths[:, None])), share(distinct, n_words)])
     lines = np.bincount(owner[kinds == 1], minlength=n) + 1
     layout = [np.log1p(lengths) / 20, np.log1p(lines) / 20, np.log1p(lengths / lines) / 20, np.log1p(share(lengths, n_words)) / 10]
     page = np.zeros((n, PAGE_SLOTS))
     for column in (langs, sources):
         slots = [zlib.crc32(str(x).encode()) % PAGE_SLOTS for x in column.to_pylist()]
         page[np.arange(n), slots] += 0.5
-    return np.rint(127 * content).astype(np.int8), np.rint(127 * np.clip(np.column_stack([*layout, page]), 0, 1)).astype(np.int8)
+    page = np.clip(np.column_stack([*layout, page]), 0, 1)
+    return np.rint(127 * content).astype(np.int8), (seen % WORD_SLOTS).astype(np.int32), seen_cuts.astype(np.int32), np.rint(127 * page).astype(np.int8)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers; for as many repeats as words have, sorting is faster than np.unique."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    return (hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
 
 
 def _inputs(docs: DataFrame) -> list[Column]:
@@ -101,41 +137,102 @@ def _inputs(docs: DataFrame) -> list[Column]:
 def _feature_table(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, BATCH_BYTES):
-            rows = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int8())) for x in features(*batch.columns[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *rows], ["doc_id", "content", "page"])
+            content, words, cuts, page = features(*batch.columns[1:])
+            rows = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int8())) for x in (content, page)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), rows[0], pa.ListArray.from_arrays(cuts, words), rows[1]], ["doc_id", "content", "words", "page"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_inputs(docs)).mapInArrow(run, "doc_id long, content array<tinyint>, page array<tinyint>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_inputs(docs))
+    return rows.mapInArrow(run, "doc_id long, content array<tinyint>, words array<int>, page array<tinyint>")
 
 
-def _fit(rows: DataFrame, view: str, label: Column, settings: Settings) -> np.ndarray:
+def _content_of(numbers: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A table's columns in the form that ``features`` gives them."""
+    cuts = words.offsets.to_numpy()
+    return numbers.flatten().to_numpy().reshape(len(numbers), -1), words.flatten().to_numpy(), cuts - cuts[0]
+
+
+def _telling_slots(rows: DataFrame, label: Column, settings: Settings) -> np.ndarray:
+    """The slots whose share of good documents lies furthest from that of all, in standard deviations."""
+    rows = rows.select("words", "draw", label.alias("label")).where("label is not null")
+    n_rows, share = rows.agg(F.count("*"), F.avg("label")).first()
+    held = rows.where(F.col("draw") < settings.fit_rows / n_rows).select(F.explode("words").alias("slot"), "label")
+    counts = held.groupBy("slot").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
+    strength = F.abs(F.col("good") - F.col("n") * share) / F.sqrt("n")
+    found = counts.orderBy(strength.desc(), "slot").limit(TELLING_SLOTS).select("slot").toPandas()
+    return np.sort(found["slot"].to_numpy(np.int64))
+
+
+def _content_vectors(rows: DataFrame, telling: np.ndarray) -> DataFrame:
+    """Sparse vectors of what the content view sees, with their labels."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if b.num_rows):
+            content, words, cuts = _content_of(batch.column(0), batch.column(1))
+            n, n_numbers = content.shape
+            owner, place = np.nonzero(content)
+            known = np.isin(words, telling)
+            words = np.searchsorted(telling, words[known])
+            owners = np.concatenate([owner, np.repeat(np.arange(n), np.diff(cuts))[known]])
+            order = np.argsort(owners, kind="stable")
+            places = np.concatenate([place, n_numbers + words])[order].astype(np.int32)
+            values = np.concatenate([content[owner, place] / 127.0, np.ones(len(words))])[order]
+            ends = np.append(0, np.cumsum(np.bincount(owners, minlength=n))).astype(np.int32)
+            parts = [np.zeros(n, np.int8), np.full(n, n_numbers + len(telling), np.int32), pa.ListArray.from_arrays(ends, places), pa.ListArray.from_arrays(ends, values)]
+            vectors = pa.StructArray.from_arrays([pa.array(p) if isinstance(p, np.ndarray) else p for p in parts], ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([vectors, batch.column(2)], ["features", "label"])
+
+    return rows.select("content", "words", "label").mapInArrow(run, T.StructType().add("features", VectorUDT()).add("label", "double"))
+
+
+def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling: np.ndarray | None = None) -> np.ndarray:
     """A logistic regression's weights and bias over rows that have a label."""
-    rows = rows.select(array_to_vector(F.transform(view, lambda x: x / 127.0)).alias("features"), label.cast("double").alias("label"), "draw").where("label is not null")
+    rows = rows.withColumn("label", label.cast("double")).where("label is not null")
     fraction = min(1.0, settings.fit_rows / max(1, rows.count()))
     drawn = rows.where(F.col("draw") < fraction).coalesce(8)  # as many rows at any size of the corpus
-    model = LogisticRegression(maxIter=25, regParam=1e-4).fit(drawn)
+    if view == "content":
+        # Words keep their scale: stretched to equal variance, the rarest would weigh most.
+        vectors = _content_vectors(drawn, telling).persist()  # each step of the fit reads them
+        model = LogisticRegression(maxIter=25, regParam=1e-4, standardization=False).fit(vectors)
+        vectors.unpersist()
+        found = model.coefficients.toArray()
+        numbers, by_word = np.split(found, [len(found) - len(telling)])
+        slots = np.zeros(WORD_SLOTS)
+        slots[telling] = by_word
+        return np.concatenate([numbers, slots, [model.intercept]])
+    vectors = drawn.select(array_to_vector(F.transform(view, lambda x: x / 127.0)).alias("features"), "label")
+    model = LogisticRegression(maxIter=25, regParam=1e-4).fit(vectors)
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def _vote(view: str, weights: np.ndarray) -> Column:
     """The log-odds that a classifier gives a row."""
+    if view == "content":
+        return F.arrow_udf(lambda numbers, words: pa.array(content_odds(weights, *_content_of(numbers, words))), "double")("content", "words")
     products = F.zip_with(view, F.lit(weights[:-1]), lambda x, w: x * w / 127.0)
     return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
 
 
+def _good(labels: DataFrame) -> Column:
+    """1 for labels of a good document, 0 for those of a bad one; null if a label that decides is missing."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(0)
+    return F.when((F.col("quality") <= 0) | (toxic > 0), 0).when((F.col("quality") > 0) & (toxic <= 0), 1)
+
+
 def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Views | None:
     """Fits both views. None if the labelled documents don't include good and bad ones."""
-    agreed = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min("quality").alias("good"), F.max("quality").alias("most")).where("good = most").drop("most")
+    agreed = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min(_good(labels)).alias("good"), F.max(_good(labels)).alias("most")).where("good = most").drop("most")
     rows = _feature_table(docs).join(agreed, F.col("doc_id") == F.col("labelled_id"), "left")
     draw = F.pmod(F.xxhash64("doc_id", "content"), F.lit(1 << 30)) / float(1 << 30)
-    rows = rows.select("content", "page", "good", draw.alias("draw"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("aside")).checkpoint()
+    rows = rows.select("content", "words", "page", "good", draw.alias("draw"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("aside")).checkpoint()
     known = {tuple(r) for r in rows.where("good is not null").select(F.coalesce("aside", F.lit(False)), F.col("good") > 0).distinct().collect()}
     if not {(False, True), (False, False)} <= known:
         return None
     own = F.when(~F.col("aside"), (F.col("good") > 0).cast("int"))
     labelled = {"content": own, "page": own}
+    telling = _telling_slots(rows, own, settings)
     odds = float(np.log(settings.sure / (1 - settings.sure)))
     for number in range(settings.rounds + 1):
-        weights = {view: _fit(rows, view, label, settings) for view, label in labelled.items()}
+        weights = {view: _fit(rows, view, label, settings, telling) for view, label in labelled.items()}
         if number < settings.rounds:
             for view, other in (("content", "page"), ("page", "content")):
                 vote = _vote(other, weights[other])
@@ -152,7 +249,8 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Adds ``quality_probability`` and ``accepted`` to every document.
 
-    ``labels`` has doc_id and quality (above 0: good); documents labelled both ways count as unlabelled.
+    ``labels`` has doc_id, quality (above 0: good) and, if known, toxic (above 0: toxic, and so not accepted);
+    documents labelled both ways count as unlabelled.
     Without labelled documents of both kinds, the probability is null and all are accepted. Null
     texts count as empty, null languages and sources as values of their own. Columns of the new names are
     replaced, all others stay; repeated rows are scored alike, and an empty table stays empty.
@@ -168,8 +266,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setti
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, at[0], BATCH_BYTES):
-            content, page = features(*(batch.column(i) for i in at))
-            found = shipped.value.probability(content / 127.0, page / 127.0)
+            found = shipped.value.probability(*features(*(batch.column(i) for i in at)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(found >= settings.accept)], schema.names)
 
     return docs.mapInArrow(run, schema)
