@@ -37,11 +37,11 @@ def minhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
     return signatures
 
 
-def repeated_paragraphs(docs: DataFrame, min_words: int = 20, settings: Settings = PARAGRAPHS) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, min_words: int = 1, settings: Settings = PARAGRAPHS) -> DataFrame:
     """Adds ``n_paragraphs`` and ``repeated``: the places, from 0, of paragraphs that an earlier one repeats.
 
-    Paragraphs are the lines of a text; those of fewer than ``min_words`` words are never repeated, as short
-    lines recur by chance. Rows with the same id and text count as one document. Null texts have no
+    Paragraphs are the lines of a text. Those with fewer words than a shingle repeat only lines of the same words;
+    blank ones and those of fewer than ``min_words`` words are never repeated. Rows with the same id and text count as one document. Null texts have no
     paragraphs. Documents without an id come last when it is decided which occurrence stays. Columns of the new
     names are replaced, all others stay; an empty table stays empty.
     """
