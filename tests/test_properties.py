@@ -278,6 +278,16 @@ def test_clusters_and_lapse_scores_cover_viewers(spark, small_dir):
     assert risk.where((F.col("lapse_risk") < 0) | (F.col("lapse_risk") > 1)).count() == 0
 
 
+def test_new_viewers_have_a_lapse_risk(spark, small_dir):
+    sessions, profiles = _tables(spark, small_dir)
+    last = master.session_facts(sessions).orderBy(F.desc("local_ts")).limit(1).select(sessions.columns)
+    newcomer = last.withColumn("user_id", F.lit(987654321).cast(sessions.schema["user_id"].dataType))
+    sessions = sessions.unionByName(newcomer)
+    risk = {r.user_id: r for r in models.lapse_risk_model(sessions, profiles).collect()}
+    assert set(risk) == {r.user_id for r in sessions.where("user_id is not null").select("user_id").distinct().collect()}
+    assert 0 <= risk[987654321].lapse_risk <= 1 and risk[987654321].sessions_before == 0
+
+
 def test_quarantine_and_validation_split_their_input(spark, odd, scratch_dir):
     raw = rd.read_raw_sessions(spark, odd)
     out = refresh.session_quarantine(spark, raw, scratch_dir)
