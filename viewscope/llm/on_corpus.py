@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.llm import decontamination, packing, secret_scan
+from viewscope.llm.language_id import identify_languages
 from viewscope.llm.language_model import score_texts
 from viewscope.llm.license_scan import find_licenses
+from viewscope.llm.merkle_manifest import build_manifest, field_digest, folded_root
 from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
 from viewscope.llm.nearest_vectors import top_inner_products
 from viewscope.llm.paragraph_dedup import repeated_paragraphs
 from viewscope.llm.quality_classifier import score_quality
 from viewscope.llm.substring_dedup import remove_repeats
+from viewscope.llm.token_alignment import TokenizerFiles, align_tokens
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -110,3 +113,31 @@ def repeated_strings(spark: SparkSession, path: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def tamper_evidence(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's Merkle proof, and whether it still verifies after line breaks went missing from every other document."""
+    own = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    manifest = build_manifest(
+        _table(spark, path, "documents"), field_digest(*own, F.col("text")), F.col("source"), F.col("doc_id"), {"damaged": field_digest(*own, damaged)}
+    )
+    siblings = F.concat_ws("", F.zip_with("left", "right", F.concat))
+    found = manifest.proofs().withColumn("folded_root", folded_root(F.col("damaged")))
+    return found.select(
+        F.col("row_key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def token_alignment(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    found = align_tokens(_table(spark, path, "documents"), TokenizerFiles.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's language by its text, learned from about four in five of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = identify_languages(_table(spark, path, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score"), "rejected")
