@@ -122,7 +122,7 @@ def tamper_evidence(spark: SparkSession, path: str) -> DataFrame:
     manifest = build_manifest(
         _table(spark, path, "documents"), field_digest(*own, F.col("text")), F.col("source"), F.col("doc_id"), {"damaged": field_digest(*own, damaged)}
     )
-    siblings = F.concat_ws("", F.zip_with("left", "right", F.concat))
+    siblings = F.concat_ws("", F.zip_with("left", "right", lambda x, y: F.concat(x, y)))
     found = manifest.proofs().withColumn("folded_root", folded_root(F.col("damaged")))
     return found.select(
         F.col("row_key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
