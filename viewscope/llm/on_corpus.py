@@ -5,6 +5,9 @@ result row per document, piece or match, with digests instead of long texts.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,9 +134,11 @@ def tamper_evidence(spark: SparkSession, path: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, path: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
-    found = align_tokens(_table(spark, path, "documents"), TokenizerFiles.read())
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+    def digest(groups: pa.Array) -> pa.Array:
+        return pa.array([g and sha256(g.encode()).hexdigest() for g in groups.to_pylist()], pa.string())
+
+    return align_tokens(_table(spark, path, "documents"), TokenizerFiles.read(), digest).withColumnRenamed("groups", "groups_sha256")
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:

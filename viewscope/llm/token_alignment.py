@@ -5,9 +5,9 @@ they start, and the furthest end so far is kept along the way: where a token sta
 it, no token reaches across and a new group begins. Inside a group, every token of one side is
 linked with every token of the other.
 
-How many documents of the corpus link a pair of ids says how well the two belong together. Texts
-are kept as blocks of many documents with a vocabulary of pairs for each block, so what is counted and joined
-over the cluster is one row for each pair of a block and not one for each token.
+How many documents of the corpus link a pair of ids says how well the two belong together. What a
+text links is kept in blocks of many documents with a vocabulary of pairs for each block, so what is counted and
+joined over the cluster is one row for each pair of a block and not one for each token.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,14 +30,15 @@ from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.written import written
 
 #: Bytes of text in one block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Links of one group from which on repeated ids are counted first and paired after.
 LARGE_GROUP = 64
 
 #: How byte-level vocabularies of this kind part a text before they merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCKS = "block long, doc_ids array<long>, n_a array<int>, n_b array<int>, a binary, b binary, pairs array<long>, n_docs array<int>"
+_DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
+_BLOCKS = f"block long, docs array<struct<{_DOCUMENTS}>>, n_pairs array<int>, codes binary, times binary, pairs array<long>, n_docs array<int>"
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -190,76 +191,83 @@ def spell_groups(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, found: Alignment
     return pa.StringArray.from_buffers(len(n_a), pa.py_buffer(offsets[ends].copy()), joined.buffers()[2] or pa.py_buffer(b""))
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    return pa.compress(ids.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, lengths: np.ndarray) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, decompressed_size=4 * int(lengths.sum()), codec="zstd", asbytes=True), np.int32)
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True), np.int32)
 
 
-def token_blocks(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
-    """Both sides' ids of blocks of documents, and how many documents of the block link each pair of ids."""
+def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Exact sums of whole numbers between the cuts."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[cuts])
+
+
+def aligned_blocks(docs: DataFrame, files: TokenizerFiles, keep: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Blocks of documents: what ``align_tokens`` returns of each, and its pairs with how often they are linked.
+
+    Pairs are places in the block's sorted vocabulary, which also says how many documents of the block have each.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in by_size(batches, 1, BLOCK_BYTES):
             (a, n_a), (b, n_b) = encode_both(batch.column(1).to_pylist(), shipped.value)
-            found = align(a, n_a, b, n_b, shipped.value)
+            found, n = align(a, n_a, b, n_b, shipped.value), batch.num_rows
+            cuts = np.searchsorted(found.doc_of_group, np.arange(n + 1))
+            counts = [n_a.astype(np.int64), n_b.astype(np.int64), np.diff(cuts), _sums(found.links, cuts)]
+            rows = [batch.column(0), *map(pa.array, counts), keep(spell_groups(a, n_a, b, found, shipped.value))]
+            documents = pa.StructArray.from_arrays(rows, [x.split()[0] for x in _DOCUMENTS.split(", ")])
+
             pairs, code = np.unique(found.pair, return_inverse=True)
-            held = np.unique(found.pair_doc * max(1, len(pairs)) + code)
-            n_docs = np.bincount(held % max(1, len(pairs)), minlength=len(pairs)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in (n_a, n_b, pairs, n_docs)]
-            ids = pa.ListArray.from_arrays([0, batch.num_rows], batch.column(0))
-            row = [pa.array([number]), ids, *lists[:2], pa.array([_pack(a)]), pa.array([_pack(b)]), *lists[2:]]
-            yield pa.RecordBatch.from_arrays(row, [x.split()[0] for x in _BLOCKS.split(", ")])
+            held = found.pair_doc * max(1, len(pairs)) + code
+            order = np.argsort(held, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(held[order]) > 0)[: len(held)])
+            times = np.add.reduceat(found.times[order], first) if len(held) else held
+            held = held[order][first]
+            code = held % max(1, len(pairs))
+            n_pairs = np.bincount(held // max(1, len(pairs)), minlength=n).astype(np.int32)
+            n_docs = np.bincount(code, minlength=len(pairs)).astype(np.int32)
+
+            lists = [pa.ListArray.from_arrays([0, len(x)], x if isinstance(x, pa.Array) else pa.array(x)) for x in (documents, n_pairs, pairs, n_docs)]
+            steps = np.diff(code, prepend=0)  # codes ascend within a document, so steps are small
+            row = [pa.array([number]), *lists[:2], pa.array([_pack(steps)]), pa.array([_pack(times)]), *lists[2:]]
+            yield pa.RecordBatch.from_arrays(row, ["block", "docs", "n_pairs", "codes", "times", "pairs", "n_docs"])
             number += 1
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _BLOCKS)
 
 
-def align_tokens(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
+def align_tokens(docs: DataFrame, files: TokenizerFiles, keep: Callable[[pa.Array], pa.Array] = lambda groups: groups) -> DataFrame:
     """Aligns the tokens of every text and rates each link by how many documents share it.
 
     Returns doc_id, n_a and n_b (tokens of either side), n_groups, n_links, n_best (links to the partner
     that the token of A has in the most documents, ties included), count_sum (over all links, the documents that link the
-    same ids) and groups (all ids by group, as ``a1,a2|b1;a3|b2,b3``).
+    same ids) and groups (all ids by group, as ``a1,a2|b1;a3|b2,b3``). As groups take several times the room of
+    the texts, ``keep`` can turn them into something shorter where they are made.
 
     Texts that are null, empty or not given back byte for byte by both sides have no tokens: zeros and an empty ``groups``. Rows with null or
     repeated ids are documents of their own. Other columns are ignored; an empty table stays empty.
     """
-    blocks = written(token_blocks(docs, files))
+    blocks = written(aligned_blocks(docs, files, keep))
     entries = blocks.select("block", F.inline(F.arrays_zip("pairs", "n_docs"))).withColumnRenamed("pairs", "pair")
     counts = written(entries.groupBy("pair").agg(F.sum("n_docs").alias("n")))
     most = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("most"))
     rated = counts.join(most, F.shiftright("pair", 32) == F.col("a")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     known = entries.select(F.col("block").alias("of_block"), "pair").join(rated, "pair")
-    shipped = docs.sparkSession.sparkContext.broadcast(files)
 
-    def rate(texts: pa.Table, known: pa.Table) -> pa.Table:
-        get = lambda name: texts.column(name).combine_chunks()[0]
-        doc_ids, n_a, n_b = get("doc_ids").values, get("n_a").values.to_numpy(), get("n_b").values.to_numpy()
-        a, b = _unpack(get("a").as_py(), n_a), _unpack(get("b").as_py(), n_b)
-        found = align(a, n_a, b, n_b, shipped.value)
-        order = np.argsort(known.column("pair").to_numpy())
-        at = order[np.searchsorted(known.column("pair").to_numpy(), found.pair, sorter=order)] if len(order) else order
-        count, best = known.column("n").to_numpy()[at], known.column("best").to_numpy()[at].astype(bool)
-        sums = lambda owner, values: _sums(owner, values, len(n_a))
-        columns = [
-            n_a.astype(np.int64),
-            n_b.astype(np.int64),
-            np.bincount(found.doc_of_group, minlength=len(n_a)),
-            sums(found.doc_of_group, found.links),
-            sums(found.pair_doc, found.times * best),
-            sums(found.pair_doc, found.times * count),
-        ]
-        return pa.table([doc_ids, *map(pa.array, columns), spell_groups(a, n_a, b, found, shipped.value)], [x.split()[0] for x in _ALIGNED.split(", ")])
+    def rate(block: pa.Table, known: pa.Table) -> pa.Table:
+        get = lambda name: block.column(name).combine_chunks()[0]
+        n_pairs = get("n_pairs").values.to_numpy()
+        cuts = np.append(0, np.cumsum(n_pairs))
+        code, times = np.cumsum(_unpack(get("codes").as_py(), cuts[-1])), _unpack(get("times").as_py(), cuts[-1])
+        order = np.argsort(known.column("pair").to_numpy())  # the block's vocabulary again, in its order
+        count, best = known.column("n").to_numpy()[order], known.column("best").to_numpy()[order].astype(bool)
+        documents = get("docs").values
+        rated = {"n_best": pa.array(_sums(times * best[code], cuts)), "count_sum": pa.array(_sums(times * count[code], cuts))}
+        names = [x.split()[0] for x in _ALIGNED.split(", ")]
+        return pa.table([rated[c] if c in rated else documents.field(c) for c in names], names)
 
     return blocks.drop("pairs", "n_docs").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, _ALIGNED)
-
-
-def _sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Exact sums of whole numbers by owner; owners ascend."""
-    total = np.append(0, np.cumsum(values, dtype=np.int64))
-    return np.diff(total[np.searchsorted(owner, np.arange(n + 1))])
