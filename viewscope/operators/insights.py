@@ -215,7 +215,7 @@ def low_day_recommendations(sessions, profiles, rules=R.DEFAULT_RULES, days: int
         .select("local_date", F.dayofweek("local_date").alias("day_of_week"))
     )
     facts = _facts(sessions, rules).where(
-        F.col("channel").isNotNull() & (F.trim(F.col("channel")) != "")
+        F.col("channel").isNotNull() & (F.regexp_replace("channel", r"\s", "") != "")
     )
     per_day = profile_rollup(facts, profiles, ["day_of_week", "channel"], [], ["minutes"], rules).where(
         F.col("minutes").isNotNull() & F.col("day_of_week").isNotNull()

@@ -564,6 +564,68 @@ SELECT channel, daypart, part_start, CAST(count(*) AS BIGINT) AS sessions,
 FROM b GROUP BY channel, daypart, part_start
 """
 
+AUDIENCE_RATINGS = MASTER_CTE + r"""
+, last AS (SELECT session_id, max(loaded_at) AS loaded_at FROM viewing_sessions GROUP BY session_id),
+w AS (
+  SELECT DISTINCT user_id, lower(trim(regexp_replace(channel, '\s+', ' ', 'g'))) AS normalized_channel,
+    unnest(generate_series(local_ts, local_ts + to_minutes(duration_minutes - 1), INTERVAL 1 MINUTE)) AS minute
+  FROM sl JOIN last USING (session_id, loaded_at)
+  WHERE user_id IS NOT NULL AND regexp_replace(channel, '\s+', '', 'g') <> '' AND local_ts IS NOT NULL AND duration_minutes > 0),
+h AS (SELECT normalized_channel, date_trunc('hour', minute) AS t, count(*) AS n, count(DISTINCT user_id) AS reach FROM w GROUP BY ALL)
+SELECT normalized_channel, CAST(t AS DATE) AS local_date, CAST(hour(t) AS INTEGER) AS hour_of_day, CAST(n AS BIGINT) AS viewer_minutes,
+  n / 60 AS average_audience, CAST(reach AS BIGINT) AS reach, n / sum(n) OVER (PARTITION BY t) AS share
+FROM h
+"""
+
+MONTHLY_VIEWER_GROWTH = MASTER_CTE + """
+, a AS (SELECT DISTINCT user_id, year(local_ts) * 12 + month(local_ts) - 1 AS mon FROM sl WHERE user_id IS NOT NULL AND local_ts IS NOT NULL),
+c AS (SELECT unnest(generate_series((SELECT min(mon) FROM a), (SELECT max(mon) FROM a))) AS mon),
+t AS (
+  SELECT mon, count(*) AS active,
+    count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM a b WHERE b.mon < a.mon)) AS fresh,
+    count(*) FILTER (WHERE user_id IN (SELECT user_id FROM a b WHERE b.mon = a.mon - 1)) AS retained
+  FROM a GROUP BY mon),
+l AS (SELECT mon + 1 AS mon, count(*) AS lost FROM a WHERE user_id NOT IN (SELECT user_id FROM a b WHERE b.mon = a.mon + 1) GROUP BY mon)
+SELECT CAST(c.mon // 12 AS INTEGER) AS year, CAST(c.mon % 12 + 1 AS INTEGER) AS month, coalesce(active, 0), coalesce(fresh, 0), coalesce(retained, 0),
+  coalesce(active - fresh - retained, 0), coalesce(lost, 0)
+FROM c LEFT JOIN t ON t.mon = c.mon LEFT JOIN l ON l.mon = c.mon
+"""
+
+_FACTORS = ("age_group", "gender_cleaned", "race_cleaned", "province_cleaned", "channel", "hour_of_day", "day_of_week", "year_month")
+CONSUMPTION_FACTORS = (
+    MASTER_CTE
+    + ", d AS (SELECT *, year * 100 + month AS year_month, avg(duration_minutes) OVER () AS overall FROM m WHERE duration_minutes IS NOT NULL),\nu AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS factor, CAST({f} AS VARCHAR) AS value, duration_minutes, overall FROM d" for f in _FACTORS)
+    + """),
+g AS (SELECT factor, value, count(*) AS n, avg(duration_minutes) AS mean, any_value(overall) AS overall FROM u GROUP BY factor, value)
+SELECT factor, CAST(count(*) AS BIGINT) AS group_count, min(mean) AS lowest_mean, max(mean) AS highest_mean,
+  sum(n * (mean - overall) ** 2) / (SELECT nullif(sum((duration_minutes - overall) ** 2), 0) FROM d) AS explained_share
+FROM g GROUP BY factor
+"""
+)
+
+SESSIONS_WITH_PROFILE_AS_OF = MASTER_CTE + f"""
+, h AS ({PROFILE_HISTORY})
+SELECT sl.session_id, sl.user_id, sl.channel, sl.local_ts, sl.duration_minutes, h.update_id,
+  CASE WHEN h.age BETWEEN 0 AND 12 THEN 'Kids' WHEN h.age BETWEEN 13 AND 17 THEN 'Teenagers' WHEN h.age BETWEEN 18 AND 29 THEN 'Youth'
+       WHEN h.age BETWEEN 30 AND 59 THEN 'Adults' WHEN h.age >= 60 THEN 'Pensioners' ELSE 'Unknown Age' END,
+  CASE h.gender WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' ELSE 'Unknown Gender' END,
+  CASE h.race WHEN 'white' THEN 'White' WHEN 'black' THEN 'Black' WHEN 'coloured' THEN 'Coloured' ELSE 'Unknown Race' END,
+  CASE WHEN h.province IS NULL OR h.province = 'None' THEN 'Unknown Province' ELSE h.province END
+FROM sl LEFT JOIN h ON h.user_id = sl.user_id AND sl.utc_ts IS NOT NULL
+  AND (h.valid_from IS NULL OR h.valid_from <= sl.utc_ts) AND (h.valid_to IS NULL OR h.valid_to > sl.utc_ts)
+"""
+
+_DELETED = """WITH gone AS (
+  SELECT user_id FROM (
+    SELECT user_id, op, row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, update_id DESC) AS place
+    FROM profile_updates WHERE op IN ('upsert', 'delete'))
+  WHERE place = 1 AND op = 'delete'),
+s AS (
+  SELECT v.* REPLACE (CASE WHEN v.user_id IN (SELECT user_id FROM gone) THEN NULL ELSE v.user_id END AS user_id),"""
+ERASE_DELETED_SUBSCRIBERS = VIEWING_MASTER.replace("WITH s AS (\n  SELECT v.*,", _DELETED)
+
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -644,4 +706,18 @@ ORACLE_SQL = {
     "channel_reach_by_province": CHANNEL_REACH_BY_PROVINCE,
     "session_length_bands": SESSION_LENGTH_BANDS,
     "channel_daypart_mix": CHANNEL_DAYPART_MIX,
+    "audience_ratings": AUDIENCE_RATINGS,
+    "monthly_viewer_growth": MONTHLY_VIEWER_GROWTH,
+    "consumption_factors": CONSUMPTION_FACTORS,
+    "sessions_with_profile_as_of": SESSIONS_WITH_PROFILE_AS_OF,
+    "erase_deleted_subscribers": ERASE_DELETED_SUBSCRIBERS,
 }
+
+#: The reports whose views are published beside that of the cleaned table.
+_VIEWS = (
+    "viewing_master", "subscribers_by_gender", "sessions_by_gender", "subscribers_by_age_group", "sessions_by_age_group",
+    "subscribers_by_province", "subscribers_by_race", "minutes_by_hour", "minutes_by_channel", "usage_by_weekday", "usage_by_month",
+    "channel_sessions_by_age_group", "channel_sessions_by_gender", "lowest_consumption_days", "minutes_by_province",
+)
+PUBLISHED_VIEW_ROWS = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM ({ORACLE_SQL[n]})" for n in _VIEWS)
+ORACLE_SQL["publish_reporting_views"] = PUBLISHED_VIEW_ROWS

@@ -165,12 +165,13 @@ _MASTER_MEASURES = {
 }
 
 
-def report_on_master(master: DataFrame, name: str) -> DataFrame:
+def report_on_master(master: DataFrame, name: str, measures_of=_MASTER_MEASURES) -> DataFrame:
     """Runs one of the fourteen reports directly over cleaned viewing_master rows, as a
-    shared published table lets every report read only the columns it needs."""
+    shared published table lets every report read only the columns it needs. With
+    ``ROLLUP_MEASURES``, the rows may be counts of sessions, as ``labelled_user_rows`` makes them."""
     _, keys, measures = REPORTS[name]
     rows = master
     if name in ("subscribers_by_province", "minutes_by_province"):
         rows = rows.where(_known_province())
-    out = rows.groupBy(*keys).agg(*[_MASTER_MEASURES[m]() for m in measures]).orderBy(*_order_for(name))
+    out = rows.groupBy(*keys).agg(*[measures_of[m]() for m in measures]).orderBy(*_order_for(name))
     return out.limit(10) if name == "lowest_consumption_days" else out

@@ -8,13 +8,16 @@ by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.operators import approx, audits, behavior, insights, master, models, reports
-from viewscope.plans import refresh, suite
+from viewscope.operators import approx, as_of, audience, audits, behavior, forecast, insights, master, models, promotion, reports
+from viewscope.plans import erasure, refresh, report_views, suite
 from viewscope.session import source_tag, work_path
+from viewscope.plans.tables import read_parquet_or_none
+from viewscope.sources import catalog
 from viewscope.sources import readers as rd
 from viewscope.streaming import feeds
 
@@ -156,15 +159,15 @@ def viewership_report_suite(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dashboard_demographics(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_demographics", suite.DEMOGRAPHICS_REPORTS)
+    return suite.dashboard_feed(*_sp(spark, d), _base(spark, "reporting", d), "dashboard_demographics", suite.DEMOGRAPHICS_REPORTS)
 
 
 def dashboard_time_trends(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_time_trends", suite.TIME_TREND_REPORTS)
+    return suite.dashboard_feed(*_sp(spark, d), _base(spark, "reporting", d), "dashboard_time_trends", suite.TIME_TREND_REPORTS)
 
 
 def dashboard_content(spark: SparkSession, d: str) -> DataFrame:
-    return suite.dashboard_feed(spark, *_sp(spark, d), _base(spark, "reporting", d), "dashboard_content", suite.CONTENT_REPORTS)
+    return suite.dashboard_feed(*_sp(spark, d), _base(spark, "reporting", d), "dashboard_content", suite.CONTENT_REPORTS)
 
 
 # -- insights ------------------------------------------------------------------
@@ -461,3 +464,47 @@ def session_length_bands(spark: SparkSession, d: str) -> DataFrame:
 
 def channel_daypart_mix(spark: SparkSession, d: str) -> DataFrame:
     return insights.channel_daypart_mix(rd.load_sessions(spark, d))
+
+
+# -- views, profile history and planning -------------------------------------------
+
+def publish_reporting_views(spark: SparkSession, d: str) -> DataFrame:
+    """Names the folder's tables in the catalog and publishes the lasting views over them."""
+    tag = re.sub(r"\W", "_", source_tag(d))
+    inputs = catalog.name_inputs(spark, d, f"viewing_inputs_{tag}")
+    return report_views.publish_reporting_views(spark, *inputs, f"viewing_reports_{tag}")
+
+
+def sessions_with_profile_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """Every session with its subscriber's labels as they stood when it was watched."""
+    versions = refresh.history_rows(rd.load_profiles(spark, d), rd.read_profile_updates(spark, d))
+    return as_of.sessions_with_profile_as_of(rd.load_sessions(spark, d), versions)
+
+
+def promotion_slot_plan(spark: SparkSession, d: str) -> DataFrame:
+    return promotion.promotion_slot_plan(rd.load_sessions(spark, d))
+
+
+def audience_ratings(spark: SparkSession, d: str) -> DataFrame:
+    return audience.audience_ratings(rd.load_sessions(spark, d))
+
+
+def erase_deleted_subscribers(spark: SparkSession, d: str) -> DataFrame:
+    """Publishes the cleaned table if it isn't yet, then erases whoever the change feed deletes."""
+    path = f"{_base(spark, 'erasure', d)}/tables/viewing_master"
+    if read_parquet_or_none(spark, path) is None:
+        erasure.publish_by_viewer(*_sp(spark, d), path)
+    last = refresh.latest_events(refresh.counting_events(rd.read_profile_updates(spark, d)))
+    return erasure.erase_subscribers(spark, path, last.where("op = 'delete'"))
+
+
+def low_day_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return forecast.low_day_forecast(rd.load_sessions(spark, d))
+
+
+def consumption_factors(spark: SparkSession, d: str) -> DataFrame:
+    return audience.consumption_factors(*_sp(spark, d))
+
+
+def monthly_viewer_growth(spark: SparkSession, d: str) -> DataFrame:
+    return audience.monthly_viewer_growth(rd.load_sessions(spark, d))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope import rules as R
-from viewscope.operators.master import viewing_master
+from viewscope.operators.master import ROLLUP_MEASURES, labelled_user_rows, profile_dimensions, session_facts, viewing_master
 from viewscope.operators.reports import REPORTS, report_on_master
 from viewscope.plans.tables import publish_table
 
@@ -79,10 +79,21 @@ def report_suite(
 
 
 def dashboard_feed(
-    spark: SparkSession, sessions: DataFrame, profiles: DataFrame, base: str, dashboard: str, names, rules=R.DEFAULT_RULES
+    sessions: DataFrame, profiles: DataFrame, base: str, dashboard: str, names, rules=R.DEFAULT_RULES
 ) -> DataFrame:
-    """The suite rows of the given reports, written as the dashboard's table. Each
-    dashboard keeps its report folders under its own name, so feeding one never
-    rewrites the files another output is reading."""
-    rows = report_suite(spark, sessions, profiles, f"{base}/dashboards/{dashboard}", names, rules)
-    return publish_table(rows, dashboard, f"{base}/tables/{dashboard}")
+    """The given reports in one long table, written as the dashboard's own.
+
+    The sessions are read once and counted by all keys that these reports use (and by viewer where
+    one counts viewers). Every report then groups these few rows. The cleaned session table is neither
+    needed nor touched.
+    """
+    keys = list(dict.fromkeys(k for n in names for k in REPORTS[n][1]))
+    labels = [k for k in keys if k in profile_dimensions(rules)]
+    rows = labelled_user_rows(session_facts(sessions, rules), profiles, [k for k in keys if k not in labels], labels, rules)
+    if not any("subscribers" in REPORTS[n][2] for n in names):
+        rows = rows.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.sum("_m").alias("_m"))
+    path = f"{base}/dashboards/{dashboard}"
+    rows.write.mode("overwrite").parquet(path)
+    counted = sessions.sparkSession.read.schema(rows.schema).parquet(path)
+    parts = [to_long(report_on_master(counted, n, ROLLUP_MEASURES), n) for n in names]
+    return publish_table(reduce(DataFrame.unionByName, parts), dashboard, f"{base}/tables/{dashboard}")
