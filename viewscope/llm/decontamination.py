@@ -26,7 +26,7 @@ from viewscope.llm.arrow_batches import by_size, byte_words
 
 #: Bytes of benchmark text that are broadcast at once, and of documents in one suffix array.
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 2 << 20
 
 MATCHES = "array<struct<item_id:string,doc_word:int,item_word:int,length:int>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.string()), *((n, pa.int32()) for n in ("doc_word", "item_word", "length"))]))
