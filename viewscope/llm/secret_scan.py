@@ -142,8 +142,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Spans are ordered by start, then by the rules' order. Matches of one rule are leftmost and
     don't overlap; those of different rules may. Null texts have no spans. Rows with null or
-    repeated doc_ids are each scanned. All other columns stay; an empty table stays empty.
+    repeated doc_ids are each scanned. A column ``secret_spans`` is replaced,
+    all others stay; an empty table stays empty.
     """
+    docs = docs.drop("secret_spans")
     rows = docs.withColumn("text", F.coalesce("text", F.lit("")))
     indexed = candidates(rows.select("doc_id", "text"), rules)
     if indexed is None:
