@@ -53,10 +53,11 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 
 @dataclass(frozen=True)
 class Settings:
-    """``fit_rows`` bounds about how many rows each classifier is fitted on, labelled ones first, drawn evenly by hash; all documents are candidates and all are scored."""
+    """``label_rows`` bounds about how many labelled documents take part, drawn by hash; any others count as unlabelled. ``fit_rows`` bounds about how many rows each classifier is fitted on, labelled ones first, drawn evenly by hash; all documents are candidates and all are scored."""
 
     rounds: int = 2
     sure: float = 0.98
+    label_rows: int = 80_000
     fit_rows: int = 60_000
     accept: float = 0.5
 
@@ -223,7 +224,9 @@ def _good(labels: DataFrame) -> Column:
 def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Views | None:
     """Fits both views. None if the labelled documents don't include good and bad ones."""
     agreed = labels.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min(_good(labels)).alias("good"), F.max(_good(labels)).alias("most")).where("good = most").drop("most")
-    rows = _feature_table(docs).join(agreed, F.col("doc_id") == F.col("labelled_id"), "left")
+    share = settings.label_rows / max(1, agreed.count())
+    agreed = agreed.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < share * (1 << 30))
+    rows = _feature_table(docs).join(F.broadcast(agreed), F.col("doc_id") == F.col("labelled_id"), "left")  # of bounded size, so no features move
     draw = F.pmod(F.xxhash64("doc_id", "content"), F.lit(1 << 30)) / float(1 << 30)
     rows = rows.select("content", "words", "page", "good", draw.alias("draw"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("aside")).checkpoint()
     known = {tuple(r) for r in rows.where("good is not null").select(F.coalesce("aside", F.lit(False)), F.col("good") > 0).distinct().collect()}
