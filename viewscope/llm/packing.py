@@ -29,9 +29,9 @@ from viewscope.llm.arrow_batches import by_size
 
 END_ID = 1
 #: Distinct words whose ids a Python worker keeps between batches.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 #: Bytes of text that are encoded at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 #: Examples that one pool offers to the heuristic at once.
 POOL = 500
 
