@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows_of_spark
+from compare import duck, rows_of_duck, rows_of_spark
 from viewscope.functions import columns as C
 from viewscope.operators import forecast
 from viewscope.operators.as_of import sessions_with_profile_as_of
 from viewscope.operators.insights import low_day_recommendations
 from viewscope.operators.master import session_facts
+from viewscope.operators.oracle_sql import WINBACK_ADDRESSES
 from viewscope.operators.promotion import promotion_slot_plan
 from viewscope.plans import erasure, on_tables, refresh
+from viewscope.plans.tables import read_parquet_or_none
 from viewscope.sources import readers as rd
 
 SESSIONS = "session_id long, user_id long, channel string, recorded_at string, duration string, user_id_copy long, loaded_at timestamp"
@@ -126,3 +128,21 @@ def test_dashboards_leave_the_cleaned_table_alone(spark, small_dir):
     before = place()
     on_tables.dashboard_content(spark, small_dir)
     assert place() == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_winback_addresses_and_their_control_group(spark, data_root, folder):
+    folder = os.path.join(data_root, folder)
+    found = on_tables.winback_send_list(spark, folder)
+    assert rows_of_spark(found.drop("is_control")) == rows_of_duck(duck(folder), WINBACK_ADDRESSES)
+    rows = found.collect()
+    assert abs(sum(r.is_control for r in rows) - len(rows) / 10) <= 1.2 * len(rows) ** 0.5
+
+
+def test_unreadable_files_are_not_taken_for_no_table(spark, scratch_dir):
+    assert read_parquet_or_none(spark, f"{scratch_dir}/missing") is None
+    os.makedirs(f"{scratch_dir}/broken")
+    with open(f"{scratch_dir}/broken/part-0.parquet", "w") as file:
+        file.write("made up for this test: not a Parquet file")
+    with pytest.raises(Exception):
+        read_parquet_or_none(spark, f"{scratch_dir}/broken").count()

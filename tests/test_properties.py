@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck, rows_of_duck, rows_of_spark
+from viewscope.functions import columns as C
 from viewscope.operators import approx, behavior, insights, master, models, reports
 from viewscope.operators.oracle_sql import MASTER_CTE
 from viewscope.plans import on_tables, refresh, suite
@@ -263,8 +264,10 @@ def test_age_imputation_covers_viewers_without_channels(spark, small_dir):
 def test_recommendations_are_unwatched_and_capped(spark, small_dir):
     sessions = rd.load_sessions(spark, small_dir)
     recs = models.channel_recommendations(sessions)
-    watched = sessions.where(F.col("user_id").isNotNull() & F.col("channel").isNotNull()).select("user_id", "channel").distinct()
-    assert recs.join(watched, ["user_id", "channel"]).count() == 0
+    name = C.normalize_channel("channel").alias("name")
+    watched = sessions.where(F.col("user_id").isNotNull() & F.col("channel").isNotNull()).select("user_id", name).distinct()
+    assert {r.name for r in recs.select(name).distinct().collect()} <= {r.name for r in watched.select("name").distinct().collect()}
+    assert recs.select("user_id", name).join(watched, ["user_id", "name"]).count() == 0
     assert recs.groupBy("user_id").count().where(F.col("count") > 5).count() == 0
     assert recs.count() > 0
 

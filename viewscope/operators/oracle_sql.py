@@ -626,6 +626,80 @@ s AS (
 ERASE_DELETED_SUBSCRIBERS = VIEWING_MASTER.replace("WITH s AS (\n  SELECT v.*,", _DELETED)
 
 
+SUBSCRIBER_360 = MASTER_CTE + rf"""
+, cur AS ({APPLY_PROFILE_UPDATES}),
+away AS ({LAPSED_VIEWERS}),
+people AS (
+  SELECT user_id,
+    min({{'age': CASE WHEN age BETWEEN 0 AND 12 THEN 'Kids' WHEN age BETWEEN 13 AND 17 THEN 'Teenagers' WHEN age BETWEEN 18 AND 29 THEN 'Youth'
+                     WHEN age BETWEEN 30 AND 59 THEN 'Adults' WHEN age >= 60 THEN 'Pensioners' ELSE 'Unknown Age' END,
+         'province': CASE WHEN province IS NULL OR province = 'None' THEN 'Unknown Province' ELSE province END}}) AS label,
+    bool_or(coalesce(email NOT IN ('', 'None'), false)) AS has_email,
+    bool_or(coalesce(social_media_handle NOT IN ('', 'None'), false)) AS has_social
+  FROM cur GROUP BY user_id),
+activity AS (SELECT user_id, count(*) AS n, sum(duration_minutes) AS minutes, max(CAST(local_ts AS DATE)) AS last_date FROM sl GROUP BY user_id),
+named AS (SELECT user_id, lower(trim(regexp_replace(channel, '\s+', ' ', 'g'))) AS name FROM sl),
+favourite AS (
+  SELECT user_id, name, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, name) AS place
+  FROM named WHERE name <> '' GROUP BY user_id, name)
+SELECT p.user_id, p.label.age AS age_group, p.label.province AS province_cleaned, has_email, has_social,
+  CAST(coalesce(n, 0) AS BIGINT) AS sessions, CAST(coalesce(minutes, 0) AS BIGINT) AS minutes, last_date,
+  CASE WHEN n IS NULL THEN 'never_watched' WHEN p.user_id IN (SELECT user_id FROM away) THEN 'lapsed' ELSE 'active' END AS status,
+  name AS favourite_channel
+FROM people p LEFT JOIN activity a ON a.user_id = p.user_id LEFT JOIN favourite f ON f.user_id = p.user_id AND place = 1
+"""
+
+#: The send list without its control group, which is drawn by chance.
+WINBACK_ADDRESSES = rf"""
+WITH everyone AS ({SUBSCRIBER_360}),
+emails AS (SELECT user_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM ({APPLY_PROFILE_UPDATES})),
+address AS (SELECT user_id, min(email) AS email FROM emails WHERE regexp_full_match(email, '[^@\s]+@[^@\s]+') GROUP BY user_id)
+SELECT email, min(user_id) AS user_id, min_by(status, user_id) AS status
+FROM address JOIN everyone USING (user_id) GROUP BY email HAVING bool_and(status <> 'active')
+"""
+
+VIEWER_SURVIVAL = MASTER_CTE + f"""
+, away AS ({LAPSED_VIEWERS}),
+stay AS (
+  SELECT user_id, max(CAST(local_ts AS DATE)) - min(CAST(local_ts AS DATE)) AS days, user_id IN (SELECT user_id FROM away) AS ended
+  FROM sl WHERE user_id IS NOT NULL AND local_ts IS NOT NULL GROUP BY user_id),
+x AS (SELECT DISTINCT user_id, age_group, days, ended FROM m JOIN stay USING (user_id) WHERE local_ts IS NOT NULL),
+t AS (SELECT age_group, days, count(*) AS lapsed FROM x WHERE ended GROUP BY age_group, days),
+r AS (SELECT t.age_group, t.days, t.lapsed, count(*) AS at_risk FROM t JOIN x ON x.age_group = t.age_group AND x.days >= t.days GROUP BY ALL)
+SELECT age_group, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, CAST(lapsed AS BIGINT) AS lapsed,
+  product(1 - lapsed / at_risk) OVER (PARTITION BY age_group ORDER BY days) AS survival
+FROM r
+"""
+
+DEMOGRAPHICS_CUBE = MASTER_CTE + """
+SELECT month_start, age_group, gender_cleaned, race_cleaned, province_cleaned, CAST(count(DISTINCT user_id) AS BIGINT) AS subscribers,
+  CAST(count(*) AS BIGINT) AS sessions, CAST(sum(duration_minutes) AS BIGINT) AS minutes
+FROM (SELECT *, CAST(date_trunc('month', local_ts) AS DATE) AS month_start FROM m)
+GROUP BY CUBE (month_start, age_group, gender_cleaned, race_cleaned, province_cleaned)
+HAVING grouping(month_start) = 1 AND count(*) > 0 OR month_start IS NOT NULL
+"""
+
+RESTATED_DAILY_MINUTES = MASTER_CTE + """
+, r AS (
+  SELECT session_id, loaded_at, CAST(local_ts AS DATE) AS local_date, duration_minutes, CAST(CAST(loaded_at AS TIMESTAMP) + INTERVAL 2 HOUR AS DATE) AS load_date
+  FROM sl),
+loads AS (SELECT DISTINCT load_date FROM r),
+dates AS (SELECT DISTINCT local_date FROM r WHERE local_date IS NOT NULL),
+kept AS (
+  SELECT l.load_date, local_date, duration_minutes,
+    row_number() OVER (PARTITION BY l.load_date, session_id ORDER BY loaded_at DESC, local_date DESC NULLS LAST, duration_minutes DESC NULLS LAST) AS place
+  FROM loads l JOIN r ON r.load_date <= l.load_date),
+state AS (SELECT load_date, local_date, count(*) AS n, coalesce(sum(duration_minutes), 0) AS m FROM kept WHERE place = 1 GROUP BY load_date, local_date),
+steps AS (
+  SELECT local_date, load_date, coalesce(n, 0) AS n, coalesce(m, 0) AS m, lag(coalesce(n, 0), 1, 0) OVER w AS n_before, lag(coalesce(m, 0), 1, 0) OVER w AS m_before,
+    last_value(coalesce(m, 0)) OVER (PARTITION BY local_date ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final
+  FROM dates CROSS JOIN loads LEFT JOIN state USING (local_date, load_date)
+  WINDOW w AS (PARTITION BY local_date ORDER BY load_date))
+SELECT local_date, load_date, CAST(n AS BIGINT) AS sessions, CAST(m AS BIGINT) AS minutes, m / nullif(final, 0) AS final_share
+FROM steps WHERE n <> n_before OR m <> m_before
+"""
+
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -711,6 +785,10 @@ ORACLE_SQL = {
     "consumption_factors": CONSUMPTION_FACTORS,
     "sessions_with_profile_as_of": SESSIONS_WITH_PROFILE_AS_OF,
     "erase_deleted_subscribers": ERASE_DELETED_SUBSCRIBERS,
+    "subscriber_360": SUBSCRIBER_360,
+    "viewer_survival": VIEWER_SURVIVAL,
+    "demographics_cube": DEMOGRAPHICS_CUBE,
+    "restated_daily_minutes": RESTATED_DAILY_MINUTES,
 }
 
 #: The reports whose views are published beside that of the cleaned table.

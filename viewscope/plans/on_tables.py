@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.operators import approx, as_of, audience, audits, behavior, forecast, insights, master, models, promotion, reports
+from viewscope.operators import approx, as_of, audience, audits, behavior, campaigns, forecast, insights, master, models, promotion, reports, small_tables
 from viewscope.plans import erasure, refresh, report_views, suite
 from viewscope.session import source_tag, work_path
 from viewscope.plans.tables import read_parquet_or_none
@@ -508,3 +508,29 @@ def consumption_factors(spark: SparkSession, d: str) -> DataFrame:
 
 def monthly_viewer_growth(spark: SparkSession, d: str) -> DataFrame:
     return audience.monthly_viewer_growth(rd.load_sessions(spark, d))
+
+
+# -- campaigns and small tables -----------------------------------------------------
+
+def _current(spark: SparkSession, d: str) -> DataFrame:
+    return refresh.current_profiles(rd.load_profiles(spark, d), rd.read_profile_updates(spark, d))
+
+
+def subscriber_360(spark: SparkSession, d: str) -> DataFrame:
+    return campaigns.subscriber_360(rd.load_sessions(spark, d), _current(spark, d))
+
+
+def winback_send_list(spark: SparkSession, d: str) -> DataFrame:
+    return campaigns.winback_send_list(rd.load_sessions(spark, d), _current(spark, d))
+
+
+def viewer_survival(spark: SparkSession, d: str) -> DataFrame:
+    return campaigns.viewer_survival(*_sp(spark, d))
+
+
+def demographics_cube(spark: SparkSession, d: str) -> DataFrame:
+    return small_tables.demographics_cube(*_sp(spark, d))
+
+
+def restated_daily_minutes(spark: SparkSession, d: str) -> DataFrame:
+    return small_tables.restated_daily_minutes(rd.load_sessions(spark, d))

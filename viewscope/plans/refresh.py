@@ -109,6 +109,13 @@ def latest_events(events: DataFrame) -> DataFrame:
     return win.select("user_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def current_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+    """The subscribers after all changes: export rows of unchanged ones and each changed one's latest values."""
+    winners = latest_events(counting_events(updates)).checkpoint()
+    kept = profiles.join(winners.select("user_id"), "user_id", "left_anti")
+    return kept.select(*PROFILE_COLUMNS).unionByName(winners.where("op = 'upsert'").select(*PROFILE_COLUMNS))
+
+
 def apply_profile_updates(
     spark: SparkSession, profiles: DataFrame, updates: DataFrame, base: str
 ) -> DataFrame:

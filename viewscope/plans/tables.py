@@ -23,9 +23,12 @@ def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet. Files that can't be read are an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
         return None
 
 
