@@ -30,7 +30,7 @@ from viewscope.llm.arrow_batches import by_size, byte_words
 from viewscope.llm.components import connected_components
 from viewscope.llm.written import written
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: Shingles whose permutations are held at once.
 CHUNK = 200_000
 #: Rounds with one leader for each bucket before the rest is compared in full.
