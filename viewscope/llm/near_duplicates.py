@@ -214,19 +214,45 @@ def _leader_pairs(members: DataFrame, number: int) -> DataFrame:
     return members.join(leaders, "bucket").where("component <> other_component")
 
 
-def _other_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _other_pairs(members: DataFrame, sets: DataFrame, percent: int, bitmap_words: int) -> DataFrame:
     """Pairs of a bucket's members that lie in different components and may be similar, but for those inside its largest component."""
     counts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k")).where("k > 1")
     mixed = members.join(largest.select("bucket", F.col("top.component").alias("top")), "bucket").join(sets.select("node", "bitmap"), "node")
     stray = mixed.where("component <> top").select("bucket", "node", "component", "size", "bitmap")
     others = mixed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "bitmap")), F.col("node").alias("other"))
-    differ = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP_WORDS))
+    differ = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(bitmap_words))
     both = F.col("size") + F.col("other_size")  # twice the shared shingles are at most this less the differing bits
     may_link = (100 + percent) * (both - differ) >= 2 * percent * both
     return stray.join(others, "bucket").where("component <> other_component").where(may_link)
 
 
+def link_candidates(
+    members: DataFrame, sets: DataFrame, percent: int, verify: Callable[[DataFrame, DataFrame, int], DataFrame] = _verified, bitmap_words: int = BITMAP_WORDS
+) -> DataFrame:
+    """Returns node and component for the members (node, size, bucket) that are linked with another one of a bucket.
+
+    ``sets`` holds each node's shingles, as ``verify`` reads them, and a bitmap of that many words.
+    """
+    checked = None
+    component = sets.select("node", F.col("node").alias("component"))
+    for number in range(LEADER_ROUNDS + 1):
+        placed = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        pairs = _leader_pairs(placed, number) if number < LEADER_ROUNDS else _other_pairs(placed, sets, percent, bitmap_words)
+        pairs = (
+            pairs.where(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
+            .distinct()
+        )
+        if checked is not None:
+            pairs = pairs.join(checked, ["a", "b"], "left_anti")
+        new = verify(pairs, sets, percent).checkpoint()
+        checked = new if checked is None else checked.union(new)
+        if number == 0 or not new.where("linked").isEmpty():
+            component = connected_components(checked.where("linked")).checkpoint()
+    return component
+
+
 def near_duplicate_groups(
     docs: DataFrame, settings: Settings = Settings(), sign: Callable[[list[np.ndarray], int], np.ndarray] = super_minhash
 ) -> DataFrame:
@@ -254,23 +280,7 @@ def near_duplicate_groups(
     sets = _candidate_sets(docs, nodes.select("node", "set_id", "doc_id", "text_hash").join(wanted, "node", "left_semi"), settings.words)
     sets = written(sets)
 
-    checked = None
-    component = nodes.select("node", F.col("node").alias("component"))
-    for number in range(LEADER_ROUNDS + 1):
-        placed = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = _leader_pairs(placed, number) if number < LEADER_ROUNDS else _other_pairs(placed, sets, settings.percent)
-        pairs = (
-            pairs.where(100 * F.least("size", "other_size") >= settings.percent * F.greatest("size", "other_size"))
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-            .distinct()
-        )
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        new = _verified(pairs, sets, settings.percent).checkpoint()
-        checked = new if checked is None else checked.union(new)
-        if number == 0 or not new.where("linked").isEmpty():
-            component = connected_components(checked.where("linked")).checkpoint()
-
+    component = link_candidates(members, sets, settings.percent)
     groups = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = groups.groupBy("component").agg(F.min("min_id").alias("component_id"))
     named = groups.join(lowest, "component").select("set_id", "component_id")

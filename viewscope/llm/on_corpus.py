@@ -18,7 +18,7 @@ from viewscope.llm.license_scan import find_licenses
 from viewscope.llm.merkle_manifest import build_manifest, field_digest, folded_root
 from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
 from viewscope.llm.nearest_vectors import top_inner_products
-from viewscope.llm.paragraph_dedup import repeated_paragraphs
+from viewscope.llm.paragraph_dedup import repeated_passages
 from viewscope.llm.quality_classifier import score_quality
 from viewscope.llm.substring_dedup import remove_repeats
 from viewscope.llm.token_alignment import TokenizerFiles, align_tokens
@@ -104,9 +104,9 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
 
 
 def paragraph_repeats(spark: SparkSession, path: str) -> DataFrame:
-    """Every document's paragraphs that repeat an earlier one of the corpus, by their places from 0."""
-    found = repeated_paragraphs(_table(spark, path, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_paragraphs", F.size("repeated").alias("n_repeated"), "repeated")
+    """Every document's passages that also stand elsewhere in the corpus, the copies among them, and shorter lines that repeat."""
+    found = repeated_passages(_table(spark, path, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_paragraphs", F.size("passages").alias("n_repeated"), "passages", "copies", "short_lines")
 
 
 def repeated_strings(spark: SparkSession, path: str) -> DataFrame:

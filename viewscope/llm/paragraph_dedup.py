@@ -1,66 +1,252 @@
-"""Finds paragraphs that repeat, word for word or nearly, across a corpus.
+"""Finds passages that repeat, word for word or nearly, across a corpus, also in the middle of lines.
 
-Each paragraph has a MinHash signature of its word shingles, cut into bands that make even pairs
-right on the threshold collide but for one in 1,600. Paragraphs that collide are compared by the
-exact Jaccard similarity of their sets, and linked ones form clusters. Of each cluster one occurrence
-stays: the first in the document with the smallest id.
+Lines are cut into pieces of about a dozen words. A cut lies where the hash of two neighbouring words is the
+smallest around, so a passage is cut at the same places wherever it stands. Each piece has a MinHash
+signature of its word shingles. Pieces that collide in a band are compared by the exact Jaccard similarity of
+their sets, and linked ones form clusters. Neighbouring pieces that also stand elsewhere make up a passage, in which single pieces may differ.
+Of each cluster one occurrence stays: the first in the document with the smallest id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewscope.llm.near_duplicates import Settings, near_duplicate_groups
+from viewscope.llm.arrow_batches import by_size
+from viewscope.llm.near_duplicates import _BYTES, _mix, link_candidates
 from viewscope.llm.written import written
 
-#: Shingles that are hashed for all slots at once.
-CHUNK = 50_000
-PARAGRAPHS = Settings(words=5, percent=80, bands=14, rows=4)
+BATCH_BYTES = 1 << 20
+PIECE_FIELDS = "id long, row_key long, number int, line int, whole_line boolean, start int, end int, words int, piece long, size int, bands array<long>"
+
+
+@dataclass(frozen=True)
+class PassageSettings:
+    """Passages share ``min_words`` words or more with other places.
+
+    A cut has the smallest hash of ``reach`` places on either side. Pieces are linked if their sets of shingles of
+    ``words`` words are similar by ``percent`` or more; at 80 percent, 4 bands of one slot miss a pair right on
+    the threshold once in 600 times.
+    """
+
+    min_words: int = 30
+    reach: int = 6
+    words: int = 5
+    percent: int = 80
+    bands: int = 4
+
+    def __post_init__(self):
+        if min(self.min_words, self.reach, self.words, self.bands) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("settings out of range")
+
+
+@dataclass
+class Pieces:
+    """The pieces of a batch of texts in order, with their distinct shingles from ``cuts[i]`` to ``cuts[i + 1]``."""
+
+    text: np.ndarray
+    line: np.ndarray
+    whole_line: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    words: np.ndarray
+    shingles: np.ndarray
+    cuts: np.ndarray
 
+    @property
+    def keys(self) -> np.ndarray:
+        """Equal for pieces with equal sets of shingles."""
+        return np.add.reduceat(_mix(self.shingles + np.uint64(1)), self.cuts[:-1]).view(np.int64)
 
-def minhash(sets: list[np.ndarray], slots: int) -> np.ndarray:
-    """One signature for each set: by slot, the smallest value that a random linear hash gives its shingles."""
-    signatures = np.full((len(sets), slots), np.iinfo(np.uint64).max, np.uint64)
+
+def cut_pieces(texts: pa.Array, settings: PassageSettings) -> Pieces | None:
+    """Cuts texts into pieces; None if they have no words. Offsets are code points; space before a piece belongs to it."""
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    clean = _BYTES[raw]
+    inside = clean != 32
+    begins = inside & ~np.append(False, inside[:-1])
+    text_starts = offsets[:-1][offsets[:-1] < len(raw)]
+    begins[text_starts] = inside[text_starts]
+    first = np.flatnonzero(begins)
+    if not len(first):
+        return None
+
+    letters = np.flatnonzero(inside)
+    word = np.cumsum(begins)[letters] - 1
+    starts = np.searchsorted(letters, first)
+    hashes = np.add.reduceat(_mix(clean[letters] + (letters - first[word]).astype(np.uint64) * np.uint64(256)), starts)
+    last = letters[np.append(starts[1:], len(letters)) - 1]
+    text = np.searchsorted(offsets, first, side="right") - 1
+    breaks = np.append(0, np.cumsum(raw == 10))
+    line = breaks[first] - breaks[offsets[text]]
+    row = breaks[first] + text  # differs between lines and between texts
+
+    n = len(hashes)
+    pairs = np.append(np.uint64(0), _mix(hashes[:-1] * np.uint64(3) + hashes[1:]))
+    cut = np.ones(n, bool)
+    for step in range(1, settings.reach + 1):
+        near = row[step:] == row[:-step]
+        cut[step:] &= near & (pairs[step:] < pairs[:-step])
+        cut[:-step] &= near & (pairs[:-step] <= pairs[step:])
+        cut[:step] = cut[-step:] = False
+    new_row = np.append(True, row[1:] != row[:-1])
+    at = np.flatnonzero(cut | new_row)
+    words = np.diff(np.append(at, n))
+
+    rolled = np.zeros(n, np.uint64)
+    for i in range(min(settings.words, n)):
+        rolled[: n - i] = _mix(rolled[: n - i] + hashes[i:] + np.uint64(i + 1))
+    place = (np.arange(n) - np.repeat(at, words)).astype(np.uint64)
+    rolled[at] = np.where(words < settings.words, np.add.reduceat(_mix(hashes + _mix(place)), at), rolled[at])
+    counts = np.maximum(1, words - settings.words + 1)
+    owner = np.repeat(np.arange(len(at)), counts)
+    shingles = rolled[np.arange(len(owner)) + np.repeat(at - np.cumsum(counts) + counts, counts)]
+    order = np.lexsort((shingles, owner))
+    shingles = shingles[order]
+    distinct = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))
+    shingles, owner = shingles[distinct], owner[distinct]
+
+    points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
+    of_text = points[offsets[text[at]]]
+    end = points[last[np.append(at[1:], n) - 1] + 1] - of_text
+    same_text = np.append(False, text[at][1:] == text[at][:-1])
+    start = np.where(same_text, np.append(0, end[:-1]), 0)
+    whole = new_row[at] & np.append(new_row[at[1:]], True)
+    return Pieces(text[at], line[at], whole, start, end, words, shingles, np.searchsorted(owner, np.arange(len(at) + 1)))
+
+
+def _piece_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     random = np.random.default_rng(11)
-    factors = random.integers(0, 2**63, slots, np.uint64) * np.uint64(2) + np.uint64(1)
-    shifts = random.integers(0, 2**63, slots, np.uint64)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    filled = np.flatnonzero(sizes)
-    for chunk in np.split(filled, np.flatnonzero(np.diff(np.cumsum(sizes[filled]) // CHUNK)) + 1):
-        if len(chunk):
-            shingles = np.concatenate([sets[i] for i in chunk])
-            starts = np.cumsum(sizes[chunk]) - sizes[chunk]
-            for slot in range(slots):
-                signatures[chunk, slot] = np.minimum.reduceat(shingles * factors[slot] + shifts[slot], starts)
-    return signatures
-
-
-def repeated_paragraphs(docs: DataFrame, min_words: int = 1, settings: Settings = PARAGRAPHS) -> DataFrame:
-    """Adds ``n_paragraphs`` and ``repeated``: the places, from 0, of paragraphs that an earlier one repeats.
-
-    Paragraphs are the lines of a text. Those with fewer words than a shingle repeat only lines of the same words;
-    blank ones and those of fewer than ``min_words`` words are never repeated. Rows with the same id and text count as one document. Null texts have no
-    paragraphs. Documents without an id come last when it is decided which occurrence stays. Columns of the new
-    names are replaced, all others stay; an empty table stays empty.
+    factors = random.integers(0, 2**63, settings.bands, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 2, BATCH_BYTES):
+            found = cut_pieces(batch.column(2), settings)
+            if found is None:
+                continue
+            # One slot makes a band: the smallest value that a random hash gives the shingles of a piece.
+            bands = np.stack([_mix(np.minimum.reduceat(_mix(found.shingles * f), found.cuts[:-1]) + np.uint64(i)) for i, f in enumerate(factors)], axis=1)
+            of_text = pa.array(found.text)
+            number = np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
+            ints = [pa.array(x.astype(np.int32)) for x in (number, found.line, found.start, found.end, found.words, np.diff(found.cuts))]
+            lists = pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * settings.bands, bands.reshape(-1).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(of_text), batch.column(1).take(of_text), *ints[:2], pa.array(found.whole_line), *ints[2:5], pa.array(found.keys), ints[5], lists],
+                [field.split()[0] for field in PIECE_FIELDS.split(", ")],
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(run, PIECE_FIELDS)
+
+
+def _piece_sets(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The distinct shingles of each piece, and a word in which each shingle flips one bit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 0, BATCH_BYTES):
+            found = cut_pieces(batch.column(0), settings)
+            if found is not None:
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (_mix(found.shingles) >> np.uint64(58)), found.cuts[:-1]).view(np.int64)
+                lists = pa.ListArray.from_arrays(found.cuts.astype(np.int32), found.shingles.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys), lists, pa.array(bits)], ["node", "shingles", "bits"])
+
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>, bits long")
+
+
+def _same_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
+    both = F.size(F.array_intersect("one", "other"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", (100 * both >= percent * (F.size("one") + F.size("other") - both)).alias("linked"))
+
+
+def _linked_pieces(docs: DataFrame, pieces: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Rows (piece, cluster) for pieces that are similar, but not equal, to others.
+
+    A band alone would bring together all pieces at the edge of a frequent passage, each with other words before
+    it. Similar sets also share one of their rarest shingles, so only pieces that agree in both are compared.
     """
-    docs = docs.drop("n_paragraphs", "repeated")
-    row_key = F.xxhash64("doc_id", "text")
-    lines = docs.select(F.col("doc_id").alias("id"), row_key.alias("row_key"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    lines = lines.where(F.size(F.split(F.trim("text"), r"[ \t]+")) >= min_words)
-    groups = near_duplicate_groups(lines.select(F.xxhash64("text").alias("doc_id"), "text"), settings, minhash)
-    groups = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("line_hash")).agg(F.min("component_id").alias("cluster"), F.count("*").alias("n"))
-    clustered = lines.select("id", "row_key", "place", F.xxhash64("text").alias("line_hash")).distinct().join(groups, "line_hash").drop("line_hash", "n")
-    clustered = written(clustered).withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "place"))
-    first = clustered.groupBy("cluster").agg(F.min("occurrence").alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = clustered.join(first, "cluster").where("occurrence <> first")
-    places = repeats.groupBy(F.col("row_key").alias("of_row")).agg(F.array_sort(F.collect_set("place")).alias("repeated"))
-    found = docs.withColumn("n_paragraphs", F.coalesce(F.size(F.split("text", "\n")), F.lit(0))).join(places, row_key == F.col("of_row"), "left")
-    return found.drop("of_row").withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>")))
-
-
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """Takes the ``repeated`` paragraphs out of each text and drops what ``repeated_paragraphs`` added."""
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("repeated", place))
-    return docs.withColumn("text", F.when(F.size("repeated") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))).drop("n_paragraphs", "repeated")
+    banded = pieces.select(F.col("piece").alias("node"), "size", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
+    banded = written(banded.join(shared, "band").distinct())
+    sets = _piece_sets(docs, settings).join(banded.select("node").distinct(), "node", "left_semi")
+    sets = written(sets.groupBy("node").agg(F.first("shingles").alias("shingles"), F.array(F.first("bits")).alias("bitmap")))
+    parts = sets.select("node", F.explode("shingles").alias("shingle"))
+    ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
+    ranked = ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
+    needed = F.size("ranked") - F.ceil(F.size("ranked") * settings.percent / 100).cast("int") + 1
+    rare = ranked.select("node", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare")).where("rare.n > 1").select("node", "rare.shingle")
+    members = banded.join(rare, "node").select("node", "size", F.xxhash64("band", "shingle").alias("bucket"))
+    several = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+    members = written(members.join(several, "bucket"))
+    return link_candidates(members, sets, settings.percent, _same_enough, bitmap_words=1).select(F.col("node").alias("piece"), F.col("component").alias("cluster"))
+
+
+def _runs(pieces: DataFrame, name: str, skip: int) -> DataFrame:
+    """Adds the number ``name`` of the run that a piece lies in; up to ``skip`` other pieces may lie between two of a run."""
+    order = Window.partitionBy("row_key").orderBy("number")
+    begins = F.col("number") - F.lag("number", 1, -skip - 2).over(order) > skip + 1
+    return pieces.withColumn("begins", begins.cast("int")).withColumn(name, F.sum("begins").over(order)).drop("begins")
+
+
+def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
+    """Adds what of each text also stands elsewhere in the corpus, the text itself included.
+
+    ``n_paragraphs`` counts the lines. ``passages`` are spans (start, end) of which ``min_words`` words or more
+    stand elsewhere too, and ``copies`` the parts of them of which another place keeps the first occurrence.
+    ``short_lines`` are the places, from 0, of shorter lines that repeat an earlier one. Spans are code points from 0, end
+    exclusive, and begin with the space before their first word.
+
+    Rows with the same id and text count as one document. Null texts and those without words have no passages.
+    Documents without an id come last when it is decided which occurrence stays. Columns of the new names are
+    replaced, all others stay; an empty table stays empty.
+    """
+    docs = docs.drop("n_paragraphs", "passages", "copies", "short_lines")
+    pieces = written(_piece_table(docs, settings))
+    linked = _linked_pieces(docs, pieces, settings)
+    place = F.struct("row_key", "number")
+    places = pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high")).join(linked, "piece", "left")
+    places = places.withColumn("cluster", F.coalesce("cluster", "piece"))
+    several = places.groupBy("cluster").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("cluster")
+    repeated = pieces.drop("bands", "size").join(places.join(several, "cluster").select("piece", "cluster"), "piece").distinct()
+    repeated = written(repeated.withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "number")))
+    first = repeated.groupBy("cluster").agg(F.min("occurrence").alias("first"))
+    repeated = _runs(repeated.join(first, "cluster").withColumn("copy", F.expr("occurrence <> first")), "passage", skip=1)
+
+    runs = repeated.groupBy("row_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n")).where(F.col("n") >= settings.min_words)
+    passages = runs.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("passages"))
+    long_runs = runs.select("row_key", "passage")
+    copied = _runs(repeated.where("copy").join(long_runs, ["row_key", "passage"], "left_semi"), "part", skip=0)
+    copied = copied.groupBy("row_key", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    copies = copied.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("copies"))
+    lines = repeated.where("copy and whole_line").join(long_runs, ["row_key", "passage"], "left_anti")
+    lines = lines.groupBy("row_key").agg(F.array_sort(F.collect_list("line")).alias("short_lines"))
+
+    found = passages.join(copies, "row_key", "left").join(lines, "row_key", "full")
+    found = found.select(F.struct("row_key", "passages", "copies", "short_lines").alias("_found"))
+    own = [docs[c] for c in docs.columns]
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("_found.row_key"), "left").select(
+        *own,
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_paragraphs"),
+        F.coalesce("_found.passages", none).alias("passages"),
+        F.coalesce("_found.copies", none).alias("copies"),
+        F.coalesce("_found.short_lines", F.array().cast("array<int>")).alias("short_lines"),
+    )
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """Takes the ``copies`` out of each text and drops what ``repeated_passages`` added."""
+    begins = F.concat(F.array(F.lit(0)), F.col("copies.end"))
+    ends = F.concat(F.col("copies.start"), F.array(F.length("text")))
+    kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col("text"), a + 1, b - a)), "")
+    return docs.withColumn("text", F.when(F.size("copies") > 0, kept).otherwise(F.col("text"))).drop("n_paragraphs", "passages", "copies", "short_lines")
