@@ -23,7 +23,7 @@ from viewscope.llm.near_duplicates import _BYTES, _mix, link_candidates
 from viewscope.llm.written import written
 
 BATCH_BYTES = 1 << 20
-PIECE_FIELDS = "id long, row_key long, number int, line int, whole_line boolean, start int, end int, words int, piece long, size int, bands array<long>"
+PIECE_FIELDS = "id long, row_key long, number int, line int, whole_line boolean, start int, end int, words int, piece long, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,11 @@ class Pieces:
     shingles: np.ndarray
     cuts: np.ndarray
 
+    def may_resemble(self, percent: int) -> np.ndarray:
+        """Whether a different set can be similar enough; a set of n shingles shares n of n + 1 with the nearest one."""
+        sizes = np.diff(self.cuts)
+        return 100 * sizes >= percent * (sizes + 1)
+
     @property
     def keys(self) -> np.ndarray:
         """Equal for pieces with equal sets of shingles."""
@@ -138,10 +143,12 @@ def _piece_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
             bands = np.stack([_mix(np.minimum.reduceat(_mix(found.shingles * f), found.cuts[:-1]) + np.uint64(i)) for i, f in enumerate(factors)], axis=1)
             of_text = pa.array(found.text)
             number = np.arange(len(found.text)) - np.searchsorted(found.text, found.text)
-            ints = [pa.array(x.astype(np.int32)) for x in (number, found.line, found.start, found.end, found.words, np.diff(found.cuts))]
-            lists = pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * settings.bands, bands.reshape(-1).view(np.int64))
+            ints = [pa.array(x.astype(np.int32)) for x in (number, found.line, found.start, found.end, found.words)]
+            banded = found.may_resemble(settings.percent)
+            ends = np.append(0, np.cumsum(banded * settings.bands)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, bands[banded].reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(of_text), batch.column(1).take(of_text), *ints[:2], pa.array(found.whole_line), *ints[2:5], pa.array(found.keys), ints[5], lists],
+                [batch.column(0).take(of_text), batch.column(1).take(of_text), *ints[:2], pa.array(found.whole_line), *ints[2:5], pa.array(found.keys), lists],
                 [field.split()[0] for field in PIECE_FIELDS.split(", ")],
             )
 
@@ -149,7 +156,7 @@ def _piece_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _piece_sets(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The distinct shingles of each piece, and a word in which each shingle flips one bit."""
+    """The distinct shingles of each piece that may resemble others, and a word in which each shingle flips one bit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 0, BATCH_BYTES):
@@ -157,7 +164,8 @@ def _piece_sets(docs: DataFrame, settings: PassageSettings) -> DataFrame:
             if found is not None:
                 bits = np.bitwise_xor.reduceat(np.uint64(1) << (_mix(found.shingles) >> np.uint64(58)), found.cuts[:-1]).view(np.int64)
                 lists = pa.ListArray.from_arrays(found.cuts.astype(np.int32), found.shingles.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys), lists, pa.array(bits)], ["node", "shingles", "bits"])
+                sets = pa.RecordBatch.from_arrays([pa.array(found.keys), lists, pa.array(bits)], ["node", "shingles", "bits"])
+                yield sets.filter(pa.array(found.may_resemble(settings.percent)))
 
     return docs.select("text").mapInArrow(run, "node long, shingles array<long>, bits long")
 
@@ -175,7 +183,7 @@ def _linked_pieces(docs: DataFrame, pieces: DataFrame, settings: PassageSettings
     A band alone would bring together all pieces at the edge of a frequent passage, each with other words before
     it. Similar sets also share one of their rarest shingles, so only pieces that agree in both are compared.
     """
-    banded = pieces.select(F.col("piece").alias("node"), "size", F.explode("bands").alias("band"))
+    banded = pieces.select(F.col("piece").alias("node"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
     banded = written(banded.join(shared, "band").distinct())
     sets = _piece_sets(docs, settings).join(banded.select("node").distinct(), "node", "left_semi")
@@ -184,7 +192,8 @@ def _linked_pieces(docs: DataFrame, pieces: DataFrame, settings: PassageSettings
     ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
     ranked = ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
     needed = F.size("ranked") - F.ceil(F.size("ranked") * settings.percent / 100).cast("int") + 1
-    rare = ranked.select("node", F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare")).where("rare.n > 1").select("node", "rare.shingle")
+    rare = ranked.select("node", F.size("ranked").alias("size"), F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare"))
+    rare = rare.where("rare.n > 1").select("node", "size", "rare.shingle")
     members = banded.join(rare, "node").select("node", "size", F.xxhash64("band", "shingle").alias("bucket"))
     several = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     members = written(members.join(several, "bucket"))
@@ -213,11 +222,11 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     docs = docs.drop("n_paragraphs", "passages", "copies", "short_lines")
     pieces = written(_piece_table(docs, settings))
     linked = _linked_pieces(docs, pieces, settings)
-    place = F.struct("row_key", "number")
+    place = F.xxhash64("row_key", "number")
     places = pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high")).join(linked, "piece", "left")
     places = places.withColumn("cluster", F.coalesce("cluster", "piece"))
     several = places.groupBy("cluster").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("cluster")
-    repeated = pieces.drop("bands", "size").join(places.join(several, "cluster").select("piece", "cluster"), "piece").distinct()
+    repeated = pieces.drop("bands").join(places.join(several, "cluster").select("piece", "cluster"), "piece").distinct()
     repeated = written(repeated.withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "number")))
     first = repeated.groupBy("cluster").agg(F.min("occurrence").alias("first"))
     repeated = _runs(repeated.join(first, "cluster").withColumn("copy", F.expr("occurrence <> first")), "passage", skip=1)
