@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.near_duplicates import _BYTES, _mix, link_candidates
-from viewscope.llm.written import written
+from viewscope.llm.written import release_shuffles, written
 
 BATCH_BYTES = 1 << 20
 PIECE_FIELDS = "id long, row_key long, number int, line int, whole_line boolean, start int, end int, words int, piece long, bands array<long>"
@@ -188,6 +188,7 @@ def _linked_pieces(docs: DataFrame, pieces: DataFrame, settings: PassageSettings
     banded = written(banded.join(shared, "band").distinct())
     sets = _piece_sets(docs, settings).join(banded.select("node").distinct(), "node", "left_semi")
     sets = written(sets.groupBy("node").agg(F.first("shingles").alias("shingles"), F.array(F.first("bits")).alias("bitmap")))
+    release_shuffles(docs.sparkSession)
     parts = sets.select("node", F.explode("shingles").alias("shingle"))
     ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
     ranked = ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
@@ -222,12 +223,14 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     docs = docs.drop("n_paragraphs", "passages", "copies", "short_lines")
     pieces = written(_piece_table(docs, settings))
     linked = _linked_pieces(docs, pieces, settings)
+    release_shuffles(docs.sparkSession)
     place = F.xxhash64("row_key", "number")
     places = pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high")).join(linked, "piece", "left")
     places = places.withColumn("cluster", F.coalesce("cluster", "piece"))
     several = places.groupBy("cluster").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("cluster")
     repeated = pieces.drop("bands").join(places.join(several, "cluster").select("piece", "cluster"), "piece").distinct()
     repeated = written(repeated.withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "number")))
+    release_shuffles(docs.sparkSession)
     first = repeated.groupBy("cluster").agg(F.min("occurrence").alias("first"))
     repeated = _runs(repeated.join(first, "cluster").withColumn("copy", F.expr("occurrence <> first")), "passage", skip=1)
 

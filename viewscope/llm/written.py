@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from viewscope.session import work_path
 
@@ -19,3 +19,12 @@ def written(table: DataFrame) -> DataFrame:
     path = work_path(spark, "corpus_steps", uuid.uuid4().hex)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    Spark keeps them until the driver's garbage collector finds their plans unused, which may take longer than a job
+    whose steps are all written.
+    """
+    spark.sparkContext._jvm.System.gc()
