@@ -700,6 +700,49 @@ FROM steps WHERE n <> n_before OR m <> m_before
 """
 
 
+DAILY_SHORTFALL_CAUSES = MASTER_CTE + r"""
+, r AS (
+  SELECT local_date, day_of_week AS w, coalesce(duration_minutes, 0) AS m, unnest([
+    {'d': 'channel', 'v': lower(trim(regexp_replace(channel, '\s+', ' ', 'g')))}, {'d': 'hour_of_day', 'v': CAST(hour_of_day AS VARCHAR)},
+    {'d': 'province_cleaned', 'v': province_cleaned}, {'d': 'age_group', 'v': age_group}]) AS x
+  FROM m WHERE local_date IS NOT NULL
+),
+dates AS (SELECT DISTINCT local_date, w FROM r),
+cells AS (SELECT DISTINCT w, x FROM r),
+days AS (SELECT local_date, x, sum(m) AS m FROM r GROUP BY ALL),
+grid AS (
+  SELECT dates.local_date, dates.w, cells.x, coalesce(days.m, 0) AS m
+  FROM dates JOIN cells USING (w) LEFT JOIN days ON days.local_date = dates.local_date AND days.x IS NOT DISTINCT FROM cells.x
+)
+SELECT a.local_date, a.x.d AS dimension, a.x.v AS value, CAST(a.m AS BIGINT) AS minutes, avg(b.m) AS usual_minutes, avg(b.m) - a.m AS shortfall
+FROM grid a JOIN grid b ON a.w = b.w AND a.x IS NOT DISTINCT FROM b.x AND a.local_date <> b.local_date
+GROUP BY a.local_date, a.x, a.m
+"""
+
+RETENTION_DRIVERS = MASTER_CTE + r"""
+, genres AS (SELECT lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS k, min(genre) AS genre FROM channel_catalog GROUP BY 1),
+r AS (
+  SELECT DISTINCT user_id, session_id, CAST(local_ts AS DATE) AS d, coalesce(genre, 'Other') AS genre
+  FROM sl LEFT JOIN genres ON k = lower(regexp_replace(channel, '^\s+|\s+$', '', 'g'))
+  WHERE user_id IS NOT NULL AND local_ts IS NOT NULL
+),
+f AS (SELECT user_id, min(d) AS f FROM r GROUP BY 1 HAVING min(d) <= (SELECT max(d) FROM r) - 83),
+u AS (
+  SELECT user_id, count(DISTINCT session_id) FILTER (d - f <= 27) AS activity, CAST(bool_or(d - f BETWEEN 56 AND 83) AS INTEGER) AS kept,
+    list(DISTINCT genre) FILTER (d - f <= 27) AS seen
+  FROM r JOIN f USING (user_id) GROUP BY 1
+),
+g AS (SELECT DISTINCT unnest(seen) AS genre FROM u),
+x AS (SELECT genre, activity, kept, list_contains(seen, genre) AS has FROM g, u),
+gaps AS (
+  SELECT genre, count(*) AS n, avg(kept) FILTER (has) - avg(kept) FILTER (NOT has) AS gap FROM x GROUP BY genre, activity
+),
+adjusted AS (SELECT genre, sum(gap * n) / sum(n) FILTER (gap IS NOT NULL) AS adjusted_gap FROM gaps GROUP BY genre)
+SELECT genre, count(*) FILTER (has) AS viewers_with, count(*) FILTER (NOT has) AS viewers_without,
+  avg(kept) FILTER (has) AS kept_with, avg(kept) FILTER (NOT has) AS kept_without, any_value(adjusted_gap) AS adjusted_gap
+FROM x JOIN adjusted USING (genre) GROUP BY genre
+"""
+
 ORACLE_SQL = {
     "viewing_master": VIEWING_MASTER,
     "streaming_master_ingest": VIEWING_MASTER,
@@ -789,6 +832,8 @@ ORACLE_SQL = {
     "viewer_survival": VIEWER_SURVIVAL,
     "demographics_cube": DEMOGRAPHICS_CUBE,
     "restated_daily_minutes": RESTATED_DAILY_MINUTES,
+    "daily_shortfall_causes": DAILY_SHORTFALL_CAUSES,
+    "retention_drivers": RETENTION_DRIVERS,
 }
 
 #: The reports whose views are published beside that of the cleaned table.

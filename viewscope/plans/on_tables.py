@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.operators import approx, as_of, audience, audits, behavior, campaigns, forecast, insights, master, models, promotion, reports, small_tables
-from viewscope.plans import erasure, refresh, report_views, suite
+from viewscope.operators import approx, as_of, audience, audits, behavior, campaigns, drivers, forecast, insights, master, models, people, promotion, reports, small_tables
+from viewscope.plans import erasure, extract, refresh, report_views, suite
 from viewscope.session import source_tag, work_path
 from viewscope.plans.tables import read_parquet_or_none
 from viewscope.sources import catalog
@@ -534,3 +535,22 @@ def demographics_cube(spark: SparkSession, d: str) -> DataFrame:
 
 def restated_daily_minutes(spark: SparkSession, d: str) -> DataFrame:
     return small_tables.restated_daily_minutes(rd.load_sessions(spark, d))
+
+
+# -- causes and people ----------------------------------------------------------------
+
+def daily_shortfall_causes(spark: SparkSession, d: str) -> DataFrame:
+    return drivers.daily_shortfall_causes(*_sp(spark, d))
+
+
+def retention_drivers(spark: SparkSession, d: str) -> DataFrame:
+    return drivers.retention_drivers(rd.load_sessions(spark, d), rd.read_channel_catalog(spark, d))
+
+
+def linked_subscribers(spark: SparkSession, d: str) -> DataFrame:
+    return people.linked_subscribers(rd.load_profiles(spark, d))
+
+
+def shareable_extract(spark: SparkSession, d: str) -> DataFrame:
+    """Writes the sessions without personal data to a folder of their own, for others to take."""
+    return extract.publish_extract(*_sp(spark, d), extract.extract_secret(spark), f"{_base(spark, 'extracts', d)}/{uuid.uuid4().hex}")
