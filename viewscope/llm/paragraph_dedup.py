@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size
 from viewscope.llm.near_duplicates import _BYTES, _mix, link_candidates
-from viewscope.llm.written import release_shuffles, written
+from viewscope.llm.written import passing_tables, release_shuffles, written
 
 BATCH_BYTES = 1 << 20
 PIECE_FIELDS = "id long, row_key long, number int, line int, whole_line boolean, start int, end int, words int, piece long, bands array<long>"
@@ -183,22 +183,23 @@ def _linked_pieces(docs: DataFrame, pieces: DataFrame, settings: PassageSettings
     A band alone would bring together all pieces at the edge of a frequent passage, each with other words before
     it. Similar sets also share one of their rarest shingles, so only pieces that agree in both are compared.
     """
-    banded = pieces.select(F.col("piece").alias("node"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
-    banded = written(banded.join(shared, "band").distinct())
-    sets = _piece_sets(docs, settings).join(banded.select("node").distinct(), "node", "left_semi")
-    sets = written(sets.groupBy("node").agg(F.first("shingles").alias("shingles"), F.array(F.first("bits")).alias("bitmap")))
-    release_shuffles(docs.sparkSession)
-    parts = sets.select("node", F.explode("shingles").alias("shingle"))
-    ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
-    ranked = ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
-    needed = F.size("ranked") - F.ceil(F.size("ranked") * settings.percent / 100).cast("int") + 1
-    rare = ranked.select("node", F.size("ranked").alias("size"), F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare"))
-    rare = rare.where("rare.n > 1").select("node", "size", "rare.shingle")
-    members = banded.join(rare, "node").select("node", "size", F.xxhash64("band", "shingle").alias("bucket"))
-    several = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    members = written(members.join(several, "bucket"))
-    return link_candidates(members, sets, settings.percent, _same_enough, bitmap_words=1).select(F.col("node").alias("piece"), F.col("component").alias("cluster"))
+    with passing_tables(docs.sparkSession) as passing:
+        banded = pieces.select(F.col("piece").alias("node"), F.explode("bands").alias("band"))
+        shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
+        banded = passing(banded.join(shared, "band").distinct())
+        sets = _piece_sets(docs, settings).join(banded.select("node").distinct(), "node", "left_semi")
+        sets = passing(sets.groupBy("node").agg(F.first("shingles").alias("shingles"), F.array(F.first("bits")).alias("bitmap")))
+        release_shuffles(docs.sparkSession)
+        parts = sets.select("node", F.explode("shingles").alias("shingle"))
+        ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
+        ranked = ranked.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
+        needed = F.size("ranked") - F.ceil(F.size("ranked") * settings.percent / 100).cast("int") + 1
+        rare = ranked.select("node", F.size("ranked").alias("size"), F.explode(F.slice("ranked", F.lit(1), needed)).alias("rare"))
+        rare = rare.where("rare.n > 1").select("node", "size", "rare.shingle")
+        members = banded.join(rare, "node").select("node", "size", F.xxhash64("band", "shingle").alias("bucket"))
+        several = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+        members = passing(members.join(several, "bucket"))
+        return link_candidates(members, sets, settings.percent, _same_enough, bitmap_words=1).select(F.col("node").alias("piece"), F.col("component").alias("cluster"))
 
 
 def _runs(pieces: DataFrame, name: str, skip: int) -> DataFrame:
