@@ -209,6 +209,25 @@ def _runs(pieces: DataFrame, name: str, skip: int) -> DataFrame:
     return pieces.withColumn("begins", begins.cast("int")).withColumn(name, F.sum("begins").over(order)).drop("begins")
 
 
+def _repeated_pieces(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The pieces that also stand elsewhere, whether another place keeps them (``copy``), and the ``passage`` that each lies in."""
+    with passing_tables(docs.sparkSession) as passing:
+        pieces = passing(_piece_table(docs, settings))
+        linked = _linked_pieces(docs, pieces, settings)
+        release_shuffles(docs.sparkSession)
+        place = F.xxhash64("row_key", "number")
+        places = pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high")).join(linked, "piece", "left")
+        places = places.withColumn("cluster", F.coalesce("cluster", "piece"))
+        several = places.groupBy("cluster").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("cluster")
+        repeated = pieces.drop("bands").join(places.join(several, "cluster").select("piece", "cluster"), "piece")
+        repeated = passing(repeated.drop("piece").distinct())
+        release_shuffles(docs.sparkSession)
+        occurrence = F.struct(F.col("id").isNull(), "id", F.col("row_key").alias("first_row"), F.col("number").alias("first_number"))
+        first = repeated.groupBy("cluster").agg(F.min(occurrence).alias("first")).select("cluster", "first.first_row", "first.first_number")
+        copy = F.expr("row_key <> first_row or number <> first_number")
+        return written(_runs(repeated.drop("id").join(first, "cluster").withColumn("copy", copy).drop("cluster", "first_row", "first_number"), "passage", skip=1))
+
+
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Adds what of each text also stands elsewhere in the corpus, the text itself included.
 
@@ -222,19 +241,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     replaced, all others stay; an empty table stays empty.
     """
     docs = docs.drop("n_paragraphs", "passages", "copies", "short_lines")
-    pieces = written(_piece_table(docs, settings))
-    linked = _linked_pieces(docs, pieces, settings)
-    release_shuffles(docs.sparkSession)
-    place = F.xxhash64("row_key", "number")
-    places = pieces.groupBy("piece").agg(F.min(place).alias("low"), F.max(place).alias("high")).join(linked, "piece", "left")
-    places = places.withColumn("cluster", F.coalesce("cluster", "piece"))
-    several = places.groupBy("cluster").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("cluster")
-    repeated = pieces.drop("bands").join(places.join(several, "cluster").select("piece", "cluster"), "piece").distinct()
-    repeated = written(repeated.withColumn("occurrence", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "number")))
+    repeated = _repeated_pieces(docs, settings)
     release_shuffles(docs.sparkSession)
-    first = repeated.groupBy("cluster").agg(F.min("occurrence").alias("first"))
-    repeated = _runs(repeated.join(first, "cluster").withColumn("copy", F.expr("occurrence <> first")), "passage", skip=1)
-
     runs = repeated.groupBy("row_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n")).where(F.col("n") >= settings.min_words)
     passages = runs.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("passages"))
     long_runs = runs.select("row_key", "passage")
@@ -246,11 +254,13 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 
     found = passages.join(copies, "row_key", "left").join(lines, "row_key", "full")
     found = found.select(F.struct("row_key", "passages", "copies", "short_lines").alias("_found"))
-    own = [docs[c] for c in docs.columns]
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("_found.row_key"), "left").select(
-        *own,
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_paragraphs"),
+    # Made before the join, so that texts are shuffled only for callers who read them.
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_own"), n_lines.alias("n_paragraphs"), F.xxhash64("doc_id", "text").alias("_row"))
+    return own.join(found, F.col("_row") == F.col("_found.row_key"), "left").select(
+        *[F.col("_own")[c].alias(c) for c in docs.columns],
+        "n_paragraphs",
         F.coalesce("_found.passages", none).alias("passages"),
         F.coalesce("_found.copies", none).alias("copies"),
         F.coalesce("_found.short_lines", F.array().cast("array<int>")).alias("short_lines"),
