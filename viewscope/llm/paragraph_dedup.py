@@ -87,8 +87,9 @@ def cut_pieces(texts: pa.Array, settings: PassageSettings) -> Pieces | None:
         return None
 
     letters = np.flatnonzero(inside)
-    word = np.cumsum(begins)[letters] - 1
-    starts = np.searchsorted(letters, first)
+    starts_word = begins[letters]
+    word = np.cumsum(starts_word) - 1
+    starts = np.flatnonzero(starts_word)
     hashes = np.add.reduceat(_mix(clean[letters] + (letters - first[word]).astype(np.uint64) * np.uint64(256)), starts)
     last = letters[np.append(starts[1:], len(letters)) - 1]
     text = np.searchsorted(offsets, first, side="right") - 1
@@ -116,14 +117,15 @@ def cut_pieces(texts: pa.Array, settings: PassageSettings) -> Pieces | None:
     counts = np.maximum(1, words - settings.words + 1)
     owner = np.repeat(np.arange(len(at)), counts)
     shingles = rolled[np.arange(len(owner)) + np.repeat(at - np.cumsum(counts) + counts, counts)]
-    order = np.lexsort((shingles, owner))
-    shingles = shingles[order]
-    distinct = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))
+    order = np.argsort(shingles + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))  # brings a piece's equal shingles together
+    again = (shingles[order[1:]] == shingles[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
+    distinct = np.ones(len(owner), bool)
+    distinct[order[1:][again]] = False
     shingles, owner = shingles[distinct], owner[distinct]
 
-    points = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
-    of_text = points[offsets[text[at]]]
-    end = points[last[np.append(at[1:], n) - 1] + 1] - of_text
+    inner = np.flatnonzero((raw & 0xC0) == 0x80)  # bytes that begin no code point
+    begin, end = offsets[text[at]], last[np.append(at[1:], n) - 1] + 1
+    end = end - begin - np.searchsorted(inner, end) + np.searchsorted(inner, begin)
     same_text = np.append(False, text[at][1:] == text[at][:-1])
     start = np.where(same_text, np.append(0, end[:-1]), 0)
     whole = new_row[at] & np.append(new_row[at[1:]], True)
