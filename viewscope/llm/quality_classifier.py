@@ -53,7 +53,7 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 
 @dataclass(frozen=True)
 class Settings:
-    """``label_rows`` bounds about how many labelled documents take part, drawn by hash; any others count as unlabelled. ``fit_rows`` bounds about how many rows each classifier is fitted on, labelled ones first, drawn evenly by hash; all documents are candidates and all are scored."""
+    """``label_rows`` bounds about how many labelled documents take part, drawn by hash; any others count as unlabelled. ``fit_rows`` bounds about how many labelled rows each classifier is fitted on, and how many that the other one named, both drawn evenly by hash; all documents are candidates and all are scored."""
 
     rounds: int = 2
     sure: float = 0.98
@@ -186,11 +186,11 @@ def _content_vectors(rows: DataFrame, telling: np.ndarray) -> DataFrame:
 
 
 def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling: np.ndarray | None = None) -> np.ndarray:
-    """A logistic regression's weights and bias over rows that have a label. Those that the other view named only fill up what true labels leave."""
+    """A logistic regression's weights and bias over rows that have a label. Those that the other view named have places of their own, so each view learns from the other however many true labels there are."""
     rows = rows.withColumn("label", label.cast("double")).where("label is not null")
     true = F.col("good").isNotNull()
     n_true, n_named = rows.agg(F.count_if(true), F.count_if(~true)).first()
-    share = F.when(true, settings.fit_rows / max(1, n_true)).otherwise(max(0, settings.fit_rows - n_true) / max(1, n_named))
+    share = F.when(true, settings.fit_rows / max(1, n_true)).otherwise(settings.fit_rows / max(1, n_named))
     drawn = rows.where(F.col("draw") < share).coalesce(8)  # as many rows at any size of the corpus
     if view == "content":
         # Words keep their scale: stretched to equal variance, the rarest would weigh most.
