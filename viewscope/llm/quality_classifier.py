@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
@@ -194,7 +195,7 @@ def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling:
     drawn = rows.where(F.col("draw") < share).coalesce(8)  # as many rows at any size of the corpus
     if view == "content":
         # Words keep their scale: stretched to equal variance, the rarest would weigh most.
-        vectors = _content_vectors(drawn, telling).persist()  # each step of the fit reads them
+        vectors = _content_vectors(drawn, telling).persist(StorageLevel.DISK_ONLY)  # the fit reads them a few times, and holds its own form of them in memory
         model = LogisticRegression(maxIter=25, regParam=1e-4, standardization=False).fit(vectors)
         vectors.unpersist()
         found = model.coefficients.toArray()
