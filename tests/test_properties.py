@@ -52,6 +52,16 @@ def test_incremental_refresh_equals_master_over_deduped_rows(spark, odd, scratch
     assert rows_of_spark(again) == want
 
 
+def test_a_merge_run_writes_only_what_landed(spark, odd, scratch_dir):
+    raw, profiles = rd.read_raw_sessions(spark, odd), rd.load_profiles(spark, odd)
+    half = raw.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    refresh.refresh_master(spark, raw, profiles, scratch_dir, until=half)
+    refresh.refresh_master(spark, raw, profiles, scratch_dir)
+    landed = raw.where(F.col("loaded_at") > F.lit(half))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/tables/*/data/v=1")
+    assert written.count() == master.viewing_master(master.dedupe_sessions(landed), profiles).count()
+
+
 def test_profile_updates_are_idempotent_and_order_free(spark, odd, scratch_dir):
     profiles = rd.load_profiles(spark, odd)
     updates = rd.read_profile_updates(spark, odd)

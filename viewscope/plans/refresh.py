@@ -219,16 +219,6 @@ def append_profile_history(
 # ---------------------------------------------------------------------------
 # Incremental master refresh
 
-MERGE_PARTS = 64
-
-
-def _part(c):
-    return F.pmod(F.xxhash64(c), F.lit(MERGE_PARTS)).cast("int")
-
-
-def _version(c_loaded, c_hash):
-    return F.struct(c_loaded.alias("loaded_at"), c_hash.alias("row_hash"))
-
 
 def refresh_master(
     spark: SparkSession,
@@ -241,50 +231,49 @@ def refresh_master(
     """One merge run: takes the session rows landed after the last merged load time (and
     up to ``until`` when given), and upserts them by session_id into the master table.
 
-    The table is split into ``MERGE_PARTS`` parts by session_id hash; a run rewrites only
-    the parts its new rows touch, as a new committed version. The commit record carries
-    the high-water load time and the version holding each part.
+    A run writes its own rows as a new version, and beside it which sessions of earlier
+    versions they replace; ``read_master`` leaves those out. So a run's writing follows
+    what landed and not the size of the table. Both are complete before the commit record,
+    which carries the high-water load time.
     """
-    table = VersionedTable(spark, f"{base}/tables/viewing_master_incremental")
+    table = VersionedTable(spark, f"{base}/tables/viewing_master_merged")
     _, meta = table.head()
     high = meta.get("high_water_us")
-    parts_map = {int(k): v for k, v in meta.get("parts", {}).items()}
     landed = sessions_raw
     if high is not None:
         landed = landed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(high).cast("bigint")))
     if until is not None:
         landed = landed.where(F.col("loaded_at") <= F.lit(until).cast("timestamp"))
-    stats = landed.agg(
-        F.unix_micros(F.max("loaded_at")).alias("hw"), F.collect_set(_part(F.col("session_id"))).alias("parts")
-    ).first()
-    if stats["hw"] is None:
+    high = landed.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if high is None:
         return read_master(table)
-    row_hash = F.xxhash64(*[F.col(c) for c in sessions_raw.columns])
-    newest = dedupe_sessions(landed).withColumns(
-        {"_ver": _version(F.col("loaded_at"), row_hash), "_part": _part(F.col("session_id"))}
-    )
-    fresh = viewing_master(newest, profiles, rules, keep=["_ver", "_part"])
-    touched = sorted(int(p) for p in stats["parts"])
-    old_paths = [f"{table.path(parts_map[p])}/_part={p}" for p in touched if p in parts_map]
-    merged = fresh
-    if old_paths:
-        old = spark.read.option("basePath", table.root).parquet(*old_paths).select(
-            *MASTER_COLUMNS, "_ver", _part(F.col("session_id")).alias("_part")
-        )
+    version = table.write(viewing_master(dedupe_sessions(landed), profiles, rules))
+    if version:
         # Rows of this run landed after all merged ones, so they replace those of their session.
-        merged = old.join(newest.select("session_id"), "session_id", "left_anti").unionByName(fresh)
-    current, _ = table.head()
-    version = 0 if current is None else current + 1
-    new_map = {**parts_map, **{p: version for p in touched}}
-    table.commit(merged.repartition("_part"), {"high_water_us": stats["hw"], "parts": new_map}, partition_by=["_part"])
+        merged = _versions(table, version - 1).select("session_id", "v")
+        newer = table.read(version).select("session_id")
+        merged.join(newer, "session_id", "left_semi").distinct().write.mode("overwrite").parquet(_replaced_path(table, version))
+    table.record(version, {"high_water_us": high})
     return read_master(table)
 
 
+def _versions(table: VersionedTable, last: int) -> DataFrame:
+    """The rows of all versions up to ``last``, with their version as ``v``."""
+    paths = [table.path(v) for v in range(last + 1)]
+    return table.spark.read.option("basePath", f"{table.root}/data").parquet(*paths)
+
+
+def _replaced_path(table: VersionedTable, version: int) -> str:
+    return f"{table.root}/replaced/{version}"
+
+
 def read_master(table: VersionedTable) -> DataFrame | None:
-    """The current merged master: each part read from the version that last wrote it."""
-    _, meta = table.head()
-    parts = meta.get("parts", {})
-    if not parts:
+    """The current merged master: the rows of all versions but those that a later one replaces."""
+    last, _ = table.head()
+    if last is None:
         return None
-    paths = [f"{table.path(v)}/_part={p}" for p, v in sorted(parts.items(), key=lambda kv: int(kv[0]))]
-    return table.spark.read.parquet(*paths).select(*MASTER_COLUMNS)
+    rows = _versions(table, last)
+    if last:
+        paths = [_replaced_path(table, v) for v in range(1, last + 1)]
+        rows = rows.join(table.spark.read.schema("session_id bigint, v int").parquet(*paths), ["session_id", "v"], "left_anti")
+    return rows.select(*MASTER_COLUMNS)

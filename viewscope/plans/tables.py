@@ -62,14 +62,23 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> int:
         """Writes ``df`` as the next version, then appends its commit record."""
+        version = self.write(df, partition_by)
+        self.record(version, meta)
+        return version
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Writes ``df`` as the next version, which nobody sees before ``record``."""
         current, _ = self.head()
         version = 0 if current is None else current + 1
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version))
+        return version
+
+    def record(self, version: int, meta: dict | None = None) -> None:
+        """Makes a version that was written the current one."""
         record = self.spark.createDataFrame(
             [(version, json.dumps(meta or {}))], "version int, meta string"
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return version
