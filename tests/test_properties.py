@@ -62,6 +62,11 @@ def test_a_merge_run_writes_only_what_landed(spark, odd, scratch_dir):
     assert written.count() == master.viewing_master(master.dedupe_sessions(landed), profiles).count()
 
 
+def test_sessions_are_not_sorted_to_attach_profiles(spark, odd, capsys):
+    master.attach_profiles(*_tables(spark, odd)).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 def test_profile_updates_are_idempotent_and_order_free(spark, odd, scratch_dir):
     profiles = rd.load_profiles(spark, odd)
     updates = rd.read_profile_updates(spark, odd)
