@@ -85,6 +85,15 @@ def test_erasure_leaves_no_trace_and_can_be_repeated(spark, data_root, scratch_d
     assert all(os.path.getmtime(f) == t for f, t in files.items())
 
 
+def test_erasure_rewrites_rows_where_they_are(spark, data_root, scratch_dir, monkeypatch):
+    folder, path = os.path.join(data_root, "odd"), f"{scratch_dir}/master"
+    sessions, profiles = rd.load_sessions(spark, folder), rd.load_profiles(spark, folder)
+    erasure.publish_by_viewer(sessions, profiles, path)
+    erased = sessions.select("user_id").where("user_id is not null").limit(1)
+    monkeypatch.setattr(type(sessions), "repartition", lambda *args: pytest.fail("dealt out all rows again"))
+    assert erasure.erase_subscribers(spark, path, erased).join(erased, "user_id").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_forecast_beats_the_mean(spark, data_root, folder):
     sessions = rd.load_sessions(spark, os.path.join(data_root, folder))

@@ -21,8 +21,6 @@ PERSONAL = ["user_id", "customer_name", *(c for c in PROFILE_VALUE_COLUMNS if c
 
 def _write(rows: DataFrame, path: str) -> None:
     """Replaces the parts that ``rows`` has rows of, and leaves all others."""
-    writer = F.pmod(F.xxhash64("session_id"), F.lit(WRITERS))
-    rows = rows.repartition("viewer_part", writer)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("viewer_part").parquet(path)
 
 
@@ -33,7 +31,8 @@ def publish_by_viewer(sessions: DataFrame, profiles: DataFrame, path: str, rules
     """
     numbered = profiles.withColumn("profile_no", F.row_number().over(Window.partitionBy("user_id").orderBy(*PROFILE_VALUE_COLUMNS)))
     parted = sessions.withColumn("viewer_part", F.coalesce(F.pmod(F.xxhash64("user_id"), F.lit(PARTS)), F.lit(0)).cast("int"))
-    _write(viewing_master(parted, numbered, rules, keep=["profile_no", "viewer_part"]), path)
+    writer = F.pmod(F.xxhash64("session_id"), F.lit(WRITERS))
+    _write(viewing_master(parted, numbered, rules, keep=["profile_no", "viewer_part"]).repartition("viewer_part", writer), path)
 
 
 def erase_subscribers(spark: SparkSession, path: str, erased: DataFrame, rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
@@ -49,6 +48,7 @@ def erase_subscribers(spark: SparkSession, path: str, erased: DataFrame, rules:
         rows = table.where(F.col("viewer_part").isin(touched)).join(erased, "user_id", "left")
         rows = rows.where("_erased is null or coalesce(profile_no, 1) = 1")
         rows = rows.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in [*PERSONAL, "profile_no"]})
+        # Every file holds rows of one part, so the rows needn't be dealt out again.
         _write(rows.withColumns(C.label_columns(rules)).select(*table.columns), path)
         spark.catalog.refreshByPath(path)
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
