@@ -79,7 +79,7 @@ def report_suite(
 
 
 def dashboard_feed(
-    sessions: DataFrame, profiles: DataFrame, base: str, dashboard: str, names, rules=R.DEFAULT_RULES
+    spark: SparkSession, sessions: DataFrame, profiles: DataFrame, base: str, dashboard: str, names, rules=R.DEFAULT_RULES
 ) -> DataFrame:
     """The given reports in one long table, written as the dashboard's own.
 
@@ -94,6 +94,6 @@ def dashboard_feed(
         rows = rows.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.sum("_m").alias("_m"))
     path = f"{base}/dashboards/{dashboard}"
     rows.write.mode("overwrite").parquet(path)
-    counted = sessions.sparkSession.read.schema(rows.schema).parquet(path)
+    counted = spark.read.schema(rows.schema).parquet(path)
     parts = [to_long(report_on_master(counted, n, ROLLUP_MEASURES), n) for n in names]
     return publish_table(reduce(DataFrame.unionByName, parts), dashboard, f"{base}/tables/{dashboard}")
