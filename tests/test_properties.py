@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -190,6 +191,18 @@ def test_concurrent_peak_matches_sweep(spark, small_dir):
     assert got == want
 
 
+def test_overlaps_are_swept_in_small_tasks(spark, monkeypatch):
+    # Made-up sessions of half an hour: viewer 1 starts one every ten minutes, viewer 2 every hour.
+    starts = [(1, 10 * i) for i in range(60)] + [(2, 60 * i) for i in range(10)]
+    rows = [(i, user, "a", f"1/1/2024 {t // 60}:{t % 60:02d}", "00:30:00", user, None) for i, (user, t) in enumerate(starts)]
+    sessions = spark.createDataFrame(rows, "session_id long, user_id long, channel string, recorded_at string, duration string, user_id_copy long, loaded_at timestamp")
+    monkeypatch.setattr(behavior, "EVENTS_PER_TASK", 20)
+    found = behavior.shared_account_signals(sessions)
+    assert [tuple(r) for r in found.collect()] == [(1, 60, 59 + 58, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, _bucket#\d+, 8\), REPARTITION_BY_NUM", plan)
+
+
 def test_approx_distinct_within_bounds(spark, odd):
     sessions, profiles = _tables(spark, odd)
     exact = {(r.dimension, r.segment): r.subscribers for r in insights.engagement_gap(sessions, profiles).collect()}
