@@ -186,13 +186,18 @@ def _content_vectors(rows: DataFrame, telling: np.ndarray) -> DataFrame:
     return rows.select("content", "words", "label").mapInArrow(run, T.StructType().add("features", VectorUDT()).add("label", "double"))
 
 
-def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling: np.ndarray | None = None) -> np.ndarray:
+def _labelled(rows: DataFrame, label: Column, vote: Column | None) -> DataFrame:
+    """Rows that have a label, which may depend on a column ``vote``."""
+    rows = rows if vote is None else rows.withColumn("vote", vote)
+    return rows.withColumn("label", label.cast("double")).where("label is not null")
+
+
+def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling: np.ndarray | None = None, vote: Column | None = None) -> np.ndarray:
     """A logistic regression's weights and bias over rows that have a label. Those that the other view named have places of their own, so each view learns from the other however many true labels there are."""
-    rows = rows.withColumn("label", label.cast("double")).where("label is not null")
     true = F.col("good").isNotNull()
-    n_true, n_named = rows.agg(F.count_if(true), F.count_if(~true)).first()
+    n_true, n_named = _labelled(rows, label, vote).agg(F.count_if(true), F.count_if(~true)).first()
     share = F.when(true, settings.fit_rows / max(1, n_true)).otherwise(settings.fit_rows / max(1, n_named))
-    drawn = rows.where(F.col("draw") < share).coalesce(8)  # as many rows at any size of the corpus
+    drawn = _labelled(rows.where(F.col("draw") < share), label, vote).coalesce(8)  # as many rows at any size of the corpus
     if view == "content":
         # Words keep their scale: stretched to equal variance, the rarest would weigh most.
         vectors = _content_vectors(drawn, telling).persist(StorageLevel.DISK_ONLY)  # the fit reads them a few times, and holds its own form of them in memory
@@ -211,7 +216,9 @@ def _fit(rows: DataFrame, view: str, label: Column, settings: Settings, telling:
 def _vote(view: str, weights: np.ndarray) -> Column:
     """The log-odds that a classifier gives a row."""
     if view == "content":
-        return F.arrow_udf(lambda numbers, words: pa.array(content_odds(weights, *_content_of(numbers, words))), "double")("content", "words")
+        odds = F.arrow_udf(lambda numbers, words: pa.array(content_odds(weights, *_content_of(numbers, words))), "double")
+        # Else Spark computes it once to filter by it and once to return it, with two Python workers for each task.
+        return odds.asNondeterministic()("content", "words")
     products = F.zip_with(view, F.lit(weights[:-1]), lambda x, w: x * w / 127.0)
     return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
 
@@ -234,19 +241,16 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     if not {(False, True), (False, False)} <= known:
         return None
     own = F.when(~F.col("aside"), (F.col("good") > 0).cast("int"))
-    labelled = {"content": own, "page": own}
     telling = _telling_slots(rows, own, settings)
     odds = float(np.log(settings.sure / (1 - settings.sure)))
-    for number in range(settings.rounds + 1):
-        weights = {view: _fit(rows, view, label, settings, telling) for view, label in labelled.items()}
-        if number < settings.rounds:
-            for view, other in (("content", "page"), ("page", "content")):
-                vote = _vote(other, weights[other])
-                taught = F.when(F.col("good").isNull() & (F.abs(vote) >= odds), (vote > 0).cast("int"))
-                labelled[view] = F.coalesce(own, taught)
+    taught = F.when(F.col("good").isNull() & (F.abs("vote") >= odds), (F.col("vote") > 0).cast("int"))
+    weights = {view: _fit(rows, view, own, settings, telling) for view in ("content", "page")}
+    for _ in range(settings.rounds):
+        votes = {view: _vote(other, weights[other]) for view, other in (("content", "page"), ("page", "content"))}
+        weights = {view: _fit(rows, view, F.coalesce(own, taught), settings, telling, vote) for view, vote in votes.items()}
     both = np.array([0.5, 0.5, 0.0])
     if {(True, True), (True, False)} <= known:
-        votes = F.array(*(_vote(view, weights[view]) for view in labelled))
+        votes = F.array(*(_vote(view, weights[view]) for view in weights))
         held = rows.where("aside and good is not null").select(F.transform(votes, lambda v: v * 127.0).alias("votes"), "good", "draw")
         both = _fit(held, "votes", F.col("good") > 0, settings)
     return Views(weights["content"], weights["page"], both)
