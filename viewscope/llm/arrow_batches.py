@@ -10,7 +10,11 @@ import pyarrow.compute as pc
 
 
 def by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cuts batches where the texts of a column reach ``limit`` bytes; a longer text stands alone."""
+    """Cuts batches where the texts of a column reach ``limit`` bytes; a longer text stands alone.
+
+    At the end, memory that Arrow no longer uses goes back to the system: a Python worker outlives its task, and
+    would hold it while later stages run.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
@@ -19,6 +23,7 @@ def by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int) -> Itera
             end = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()
 
 
 def byte_words(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:

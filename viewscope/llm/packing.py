@@ -150,7 +150,12 @@ def _ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, to: np.
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for a Python worker, so that later tasks know the words of earlier ones."""
+    """One encoder for a Python worker, so that later tasks know the words of earlier ones.
+
+    It keeps to the task's own core: by default the tokenizer starts a thread for each core of the machine, and each
+    thread holds on to memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_json)
 
 
