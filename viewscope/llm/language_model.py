@@ -13,7 +13,7 @@ joined over the cluster is one row for each word of a block and not one for each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewscope.llm.arrow_batches import by_size, byte_words
+from viewscope.llm.written import passing_tables, release_shuffles, written
 
 BLOCK_BYTES = 8 << 20
 CLASSES = 1 << 15
@@ -196,11 +197,17 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
 
     Null and empty texts are an end alone. Rows with null or repeated ids are each scored by their own
     text; where ``held_out`` is null, a row is trained on. Other columns are ignored; an empty table stays empty.
+    The scores are a table in the shared folder; the tables of tokens and words are removed once it is written.
     """
-    spark = docs.sparkSession
-    blocks = token_blocks(docs, held_out).checkpoint()
+    with passing_tables(docs.sparkSession) as passing:
+        return written(_scores(passing(token_blocks(docs, held_out)), settings, passing))
+
+
+def _scores(blocks: DataFrame, settings: Settings, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    spark = blocks.sparkSession
     entries = blocks.select("block", F.explode(F.arrays_zip("words", "counts")).alias("entry")).select("block", "entry.*")
-    totals = entries.groupBy("words").agg(F.sum("counts").alias("total")).where("total > 0").checkpoint()
+    # Each word keeps the blocks that hold it, so that its count finds them without another join over all entries.
+    totals = passing(entries.groupBy("words").agg(F.sum("counts").alias("total"), F.collect_list("block").alias("blocks")).where("total > 0"))
     place = F.when(F.col("words") == END, 0).otherwise(F.pmod("words", F.lit(CLASSES - 1)) + 1)
     masses = totals.groupBy(place.cast("int").alias("place")).agg(
         F.sum(F.col("total") + 1).alias("mass"), F.sum("total").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("total") == 1).alias("once")
@@ -225,6 +232,7 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
         starts, moves, by_state = _train(blocks, model)
         model = Model(_shares(starts), _shares(moves), emissions(by_state))
     shipped = spark.sparkContext.broadcast((model, mass))
+    release_shuffles(spark)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         model, mass = shipped.value
@@ -244,5 +252,5 @@ def score_texts(docs: DataFrame, held_out: Column, settings: Settings = Settings
         columns = [get("doc_ids"), get("held_out"), lengths.astype(np.int64), sums((count > 0).astype(float)).astype(np.int64), np.full(len(lengths), n_tokens), base, model_score]
         return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], [x.split()[0] for x in _SCORES.split(", ")])
 
-    known = entries.select(F.col("block").alias("of_block"), "words").join(totals, "words")
+    known = totals.select(F.explode("blocks").alias("of_block"), "words", "total")
     return blocks.drop("counts").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, _SCORES)
